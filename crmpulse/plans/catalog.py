@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crmpulse.plans import activity, current, marketing, sales, support
-from crmpulse.plans.staging import STAGING
+from crmpulse.plans.staging import STAGING, build_staged
 from crmpulse.session import resolve_as_of, use_utc
 from crmpulse.sources.raw import RawTables
 
@@ -32,7 +32,7 @@ class ParsedStaging:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = STAGING[name](self.raw)
+            self._memo[name] = build_staged(name, self.raw, self.get)
         return self._memo[name]
 
 

@@ -26,6 +26,15 @@ ENGAGEMENT_STREAMS = {
 }
 
 
+def _rows(raw: RawTables | DataFrame, table: str, stream: str | None = None) -> DataFrame:
+    """Landed rows of ``table`` (and ``stream``) from a reader or an already loaded frame.
+
+    Accepting a DataFrame lets the same staging run on a streaming micro-batch.
+    """
+    df = raw if isinstance(raw, DataFrame) else raw.table(table)
+    return df if stream is None else df.where(F.col("stream") == F.lit(stream))
+
+
 def _parsed(df: DataFrame, schema) -> DataFrame:
     return df.select(parse_payload(F.col("payload"), schema).alias("j"), "extracted_at")
 
@@ -51,7 +60,7 @@ def _links():
 
 
 def stage_contacts(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_contacts"), P.CONTACT)
+    j = _parsed(_rows(raw, "raw_contacts"), P.CONTACT)
     text = blank_to_null
     return j.select(
         typed(_j("id"), "bigint").alias("contact_id"),
@@ -83,7 +92,7 @@ def stage_contacts(raw: RawTables) -> DataFrame:
 
 
 def stage_companies(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_companies"), P.COMPANY)
+    j = _parsed(_rows(raw, "raw_companies"), P.COMPANY)
     return j.select(
         typed(_j("id"), "bigint").alias("company_id"),
         ts(_j("createdAt")).alias("created_at_raw"),
@@ -99,7 +108,7 @@ def stage_companies(raw: RawTables) -> DataFrame:
 
 
 def stage_deals(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_deals"), P.DEAL)
+    j = _parsed(_rows(raw, "raw_deals"), P.DEAL)
     return j.select(
         typed(_j("id"), "bigint").alias("deal_id"),
         ts(_j("createdAt")).alias("created_at_raw"),
@@ -134,16 +143,19 @@ def stage_deals(raw: RawTables) -> DataFrame:
     )
 
 
-def stage_deal_line_items(raw: RawTables) -> DataFrame:
-    """Deal to line-item links; JSON null, empty and lone-quote elements are dropped."""
-    j = _parsed(raw.table("raw_deals"), P.DEAL)
-    items = j.select(typed(_j("id"), "bigint").alias("deal_id"), F.explode(_j("line_items")).alias("item"))
+def stage_deal_line_items(deals: DataFrame) -> DataFrame:
+    """Deal to line-item links from staged deals (every version).
+
+    JSON null, empty and lone-quote elements are dropped; double quotes are
+    removed from the rest before the strict cast.
+    """
+    items = deals.select("deal_id", F.explode("line_items_json").alias("item"))
     kept = items.where(F.col("item").isNotNull() & (F.col("item") != "") & (F.col("item") != '"'))
     return kept.select("deal_id", F.replace(F.col("item"), F.lit('"'), F.lit("")).cast("bigint").alias("line_item_id"))
 
 
 def _pipelines(raw: RawTables, stream: str) -> DataFrame:
-    return _parsed(raw.stream("raw_pipelines", stream), P.PIPELINE)
+    return _parsed(_rows(raw, "raw_pipelines", stream), P.PIPELINE)
 
 
 def stage_deal_stages(raw: RawTables) -> DataFrame:
@@ -183,7 +195,7 @@ def stage_ticket_stages(raw: RawTables) -> DataFrame:
 
 
 def stage_tickets(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_tickets"), P.TICKET)
+    j = _parsed(_rows(raw, "raw_tickets"), P.TICKET)
     closed = ts(_p("closed_date"))
     return j.select(
         typed(_j("id"), "bigint").alias("ticket_id"),
@@ -207,13 +219,13 @@ def stage_tickets(raw: RawTables) -> DataFrame:
     )
 
 
-def stage_ticket_contacts(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_tickets"), P.TICKET).select(_j("id").alias("id"), _j("contacts").alias("contacts"))
-    return bridge(j.select(typed("id", "bigint").alias("id"), "contacts"), "id", "contacts", "ticket_id", "contact_id")
+def stage_ticket_contacts(tickets: DataFrame) -> DataFrame:
+    """Ticket to contact links from every staged ticket version."""
+    return bridge(tickets, "ticket_id", "contacts_json", "ticket_id", "contact_id")
 
 
 def stage_products(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_products"), P.PRODUCT)
+    j = _parsed(_rows(raw, "raw_products"), P.PRODUCT)
     return j.select(
         typed(_j("id"), "bigint").alias("product_id"),
         ts(_j("createdAt")).alias("created_at_raw"),
@@ -229,7 +241,7 @@ def stage_products(raw: RawTables) -> DataFrame:
 
 
 def stage_forms(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_forms"), P.FORM)
+    j = _parsed(_rows(raw, "raw_forms"), P.FORM)
     return j.select(
         _j("id").alias("form_id"),
         _j("name").alias("form_name"),
@@ -249,7 +261,7 @@ def _first_answer(name: str):
 
 
 def stage_form_submissions(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_form_submissions"), P.FORM_SUBMISSION)
+    j = _parsed(_rows(raw, "raw_form_submissions"), P.FORM_SUBMISSION)
     return j.select(
         _j("formId").alias("form_id"),
         _j("pageUrl").alias("page_url"),
@@ -265,7 +277,7 @@ def stage_form_submissions(raw: RawTables) -> DataFrame:
 
 
 def stage_goals(raw: RawTables) -> DataFrame:
-    j = _parsed(raw.table("raw_goals"), P.GOAL)
+    j = _parsed(_rows(raw, "raw_goals"), P.GOAL)
     return j.select(
         typed(_j("id"), "bigint").alias("goal_id"),
         ts(_j("createdAt")).alias("created_at_raw"),
@@ -307,19 +319,19 @@ def _owner_cols(with_user_id: bool):
 
 
 def stage_owners(raw: RawTables) -> DataFrame:
-    return _parsed(raw.stream("raw_owners", "owners"), P.OWNER).select(*_owner_cols(True))
+    return _parsed(_rows(raw, "raw_owners", "owners"), P.OWNER).select(*_owner_cols(True))
 
 
 def stage_owners_archived(raw: RawTables) -> DataFrame:
-    return _parsed(raw.stream("raw_owners", "owners_archived"), P.OWNER).select(*_owner_cols(False))
+    return _parsed(_rows(raw, "raw_owners", "owners_archived"), P.OWNER).select(*_owner_cols(False))
 
 
-def stage_owners_all(raw: RawTables) -> DataFrame:
+def stage_owners_all(owners: DataFrame, owners_archived: DataFrame) -> DataFrame:
     """Both owner streams; the archived flag comes from the stream, not the payload."""
     cols = ["owner_id", "email", "first_name", "last_name", "is_archived", "created_at", "updated_at",
             "user_id", "user_id_incl_inactive", "extracted_at"]
-    active = stage_owners(raw).withColumn("is_archived", F.lit(False))
-    archived = (stage_owners_archived(raw).withColumn("is_archived", F.lit(True))
+    active = owners.withColumn("is_archived", F.lit(False))
+    archived = (owners_archived.withColumn("is_archived", F.lit(True))
                 .withColumn("user_id", F.lit(None).cast("bigint")))
     return active.select(*cols).unionByName(archived.select(*cols))
 
@@ -328,7 +340,7 @@ def stage_owners_all(raw: RawTables) -> DataFrame:
 
 
 def _engagements(raw: RawTables, stream: str) -> DataFrame:
-    return _parsed(raw.stream("raw_engagements", stream), P.ENGAGEMENT)
+    return _parsed(_rows(raw, "raw_engagements", stream), P.ENGAGEMENT)
 
 
 def _engagement_head(prefix: str):
@@ -415,43 +427,34 @@ def stage_tasks(raw: RawTables) -> DataFrame:
     )
 
 
-def _engagement_bridge(raw: RawTables, kind: str, array: str, parent_as: str, element_as: str) -> DataFrame:
-    j = _engagements(raw, ENGAGEMENT_STREAMS[kind]).select(
-        typed(_j("id"), "bigint").alias("id"), _j(array).alias("arr")
-    )
-    return bridge(j, "id", "arr", parent_as, element_as)
-
-
-def stage_meeting_contacts(raw: RawTables) -> DataFrame:
-    return _engagement_bridge(raw, "MEETING", "contacts", "meeting_id", "contact_id")
+def stage_meeting_contacts(meetings: DataFrame) -> DataFrame:
+    """Meeting to contact links from every staged meeting version."""
+    return bridge(meetings, "meeting_id", "contacts_json", "meeting_id", "contact_id")
 
 
-def stage_meeting_companies(raw: RawTables) -> DataFrame:
-    return _engagement_bridge(raw, "MEETING", "companies", "meeting_id", "company_id")
+def stage_meeting_companies(meetings: DataFrame) -> DataFrame:
+    """Meeting to company links from every staged meeting version."""
+    return bridge(meetings, "meeting_id", "companies_json", "meeting_id", "company_id")
 
 
-def stage_note_tickets(raw: RawTables) -> DataFrame:
-    return _engagement_bridge(raw, "NOTE", "tickets", "note_id", "ticket_id")
+def stage_note_tickets(notes: DataFrame) -> DataFrame:
+    """Note to ticket links from every staged note version."""
+    return bridge(notes, "note_id", "tickets_json", "note_id", "ticket_id")
 
 
-STAGING = {
+# Staged tables parsed straight from a raw table: name -> builder(raw).
+PARSED = {
     "stage_calls": stage_calls,
     "stage_emails": stage_emails,
     "stage_meetings": stage_meetings,
     "stage_notes": stage_notes,
     "stage_tasks": stage_tasks,
-    "stage_meeting_contacts": stage_meeting_contacts,
-    "stage_meeting_companies": stage_meeting_companies,
-    "stage_note_tickets": stage_note_tickets,
     "stage_tickets": stage_tickets,
-    "stage_ticket_contacts": stage_ticket_contacts,
     "stage_owners": stage_owners,
     "stage_owners_archived": stage_owners_archived,
-    "stage_owners_all": stage_owners_all,
     "stage_contacts": stage_contacts,
     "stage_companies": stage_companies,
     "stage_deals": stage_deals,
-    "stage_deal_line_items": stage_deal_line_items,
     "stage_deal_stages": stage_deal_stages,
     "stage_ticket_stages": stage_ticket_stages,
     "stage_products": stage_products,
@@ -460,6 +463,34 @@ STAGING = {
     "stage_goals": stage_goals,
 }
 
+# Staged tables derived from other staged tables, so each payload is parsed
+# once: name -> (builder, inputs).
+DERIVED = {
+    "stage_meeting_contacts": (stage_meeting_contacts, ("stage_meetings",)),
+    "stage_meeting_companies": (stage_meeting_companies, ("stage_meetings",)),
+    "stage_note_tickets": (stage_note_tickets, ("stage_notes",)),
+    "stage_ticket_contacts": (stage_ticket_contacts, ("stage_tickets",)),
+    "stage_owners_all": (stage_owners_all, ("stage_owners", "stage_owners_archived")),
+    "stage_deal_line_items": (stage_deal_line_items, ("stage_deals",)),
+}
+
+STAGING = (
+    "stage_calls", "stage_emails", "stage_meetings", "stage_notes", "stage_tasks",
+    "stage_meeting_contacts", "stage_meeting_companies", "stage_note_tickets", "stage_tickets",
+    "stage_ticket_contacts", "stage_owners", "stage_owners_archived", "stage_owners_all",
+    "stage_contacts", "stage_companies", "stage_deals", "stage_deal_line_items", "stage_deal_stages",
+    "stage_ticket_stages", "stage_products", "stage_forms", "stage_form_submissions", "stage_goals",
+)
+
+
+def build_staged(name: str, raw: RawTables, get) -> DataFrame:
+    """Build staged table ``name`` from ``raw``; derived tables read their inputs through ``get``."""
+    if name in PARSED:
+        return PARSED[name](raw)
+    builder, inputs = DERIVED[name]
+    return builder(*[get(i) for i in inputs])
+
+
 # Raw table and stream each staged table reads (stream None: the whole table).
 STAGING_SOURCES = {
     "stage_calls": ("raw_engagements", "engagements_calls"),

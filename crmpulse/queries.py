@@ -318,3 +318,94 @@ def leads_monthly_approx(spark: SparkSession, raw_dir: str, as_of: datetime | st
 def form_reach_approx(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Approximate distinct submitting emails per form and page, for very large submission sets."""
     return _table(spark, raw_dir, "form_reach_approx", as_of)
+
+
+# ------------------------------------------------------------ jobs with outputs
+
+
+def key_checks(spark: SparkSession, raw_dir: str, failures_dir: str | None = None) -> DataFrame:
+    """Run the 39 declared not-null and unique key checks on the staged tables.
+
+    Failing rows of each check are written as side tables under
+    ``failures_dir`` (a new folder in the shared checkpoint folder by default).
+    """
+    from crmpulse.plans.quality import key_checks as run_checks
+    from crmpulse.session import new_work_dir
+
+    catalog = Catalog.from_raw(spark, raw_dir)
+    return run_checks(catalog.table, failures_dir or new_work_dir(spark, "key-checks"))
+
+
+def raw_intake_check(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate landed raw rows: counts, repeated landings, unreadable payloads, missing ids and bad values.
+
+    Failing rows are quarantined under ``<out_dir>/quarantine``; clean rows are
+    passed on unchanged under ``<out_dir>/clean``.
+    """
+    from crmpulse.plans.quality import raw_intake_check as run_intake
+    from crmpulse.session import new_work_dir
+    from crmpulse.sources.raw import RawTables
+
+    out = out_dir or new_work_dir(spark, "raw-intake")
+    return run_intake(spark, RawTables(spark, raw_dir), f"{out}/quarantine", f"{out}/clean")
+
+
+def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                    run_id: str | None = None) -> DataFrame:
+    """Parse every raw table once into typed staging tables and bridges; report rows per table."""
+    from crmpulse.plans.refresh import staging_refresh as run_refresh
+    from crmpulse.session import new_work_dir
+
+    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "staging"), run_id)
+
+
+def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
+                 as_of: datetime | str | None = None, run_id: str | None = None) -> DataFrame:
+    """Rebuild every staged, current-state, mart and KPI table in one run; report rows per table."""
+    from crmpulse.plans.refresh import full_refresh as run_refresh
+    from crmpulse.session import new_work_dir
+
+    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "refresh"), as_of, run_id)
+
+
+def contacts_current_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a current-contact table up to date from the contact export read as a stream."""
+    from crmpulse.streaming.current_state import contacts_current_stream as run_stream
+
+    return run_stream(spark, raw_dir, out_dir)
+
+
+def deals_current_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep a current-deal table up to date from the deal export read as a stream."""
+    from crmpulse.streaming.current_state import deals_current_stream as run_stream
+
+    return run_stream(spark, raw_dir, out_dir)
+
+
+def engagement_volume_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Maintain monthly engagement counts by type from the engagement export read as a stream."""
+    from crmpulse.streaming.engagements import engagement_volume_stream as run_stream
+
+    return run_stream(spark, raw_dir, out_dir)
+
+
+def landing_dedup_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop repeated landings from the engagement export read as a stream, writing each row once."""
+    from crmpulse.streaming.engagements import landing_dedup_stream as run_stream
+
+    return run_stream(spark, raw_dir, out_dir)
+
+
+def contact_identity_groups(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Group contacts transitively linked by a shared email in any version (likely duplicates)."""
+    from crmpulse.plans.identity import contact_identity_groups as groups
+
+    return groups(Catalog.from_raw(spark, raw_dir).table("stage_contacts"))
+
+
+def lead_conversion_score(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Score open leads by their modelled chance of becoming customers, learned from past leads."""
+    from crmpulse.plans.scoring import lead_conversion_score as score
+
+    catalog = Catalog.from_raw(spark, raw_dir, as_of)
+    return score(catalog.table("marketing_leads"), catalog.table("engagement_links"), catalog.as_of)

@@ -67,6 +67,21 @@ class RawTables:
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(envelope_schema(table)).parquet(self.path(table))
 
+    def read_stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The raw table as a streaming source of landed files.
+
+        A table stored as a folder of landed files streams that folder; a
+        table stored as one file streams the base folder filtered to it.
+        """
+        path = self.path(table)
+        reader = self.spark.readStream.schema(envelope_schema(table))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        local = path.removeprefix("file:")
+        if ("://" in path and not path.startswith("file:")) or os.path.isdir(local):
+            return reader.parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(self.base)
+
     def stream(self, table: str, stream: str) -> DataFrame:
         """Rows of one source stream; the predicate reaches the Parquet scan."""
         return self.table(table).where(F.col("stream") == F.lit(stream))
