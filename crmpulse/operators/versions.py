@@ -5,18 +5,19 @@ identical version and repeated landings.  The current state of a record is
 the version with the greatest update time -- a version with *no* update time
 ranks above every dated one -- then the greatest extraction time.
 
-Implemented as ``groupBy(key).agg(max_by(row, order))`` rather than a
-``row_number`` window: ``max_by`` is a declarative aggregate, so each map
-task keeps one candidate per key before the shuffle.  A hot key (one record
-holding a third of all rows) is therefore reduced on every mapper and never
-lands whole in one task.
+Implemented as a top-1 ``row_number`` window filtered to the first row.
+Spark plans it with a partial ``WindowGroupLimit`` before the shuffle, so
+each map task keeps one candidate per key: a hot key (one record holding a
+third of all rows) is reduced on every mapper and never lands whole in one
+task.  Unlike an aggregate over a whole-row struct, the window lets the
+optimizer prune columns a downstream report does not read.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -38,9 +39,8 @@ def latest_by(
     highest.  Rows equal in every order part are interchangeable only when
     they are identical copies; callers add tie-breakers otherwise.
     """
-    cols = df.columns
-    picked = F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_row")
-    return df.groupBy(*keys).agg(picked).select("_row.*").select(*cols)
+    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_version(
