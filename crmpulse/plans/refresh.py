@@ -122,7 +122,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetim
     report = [("staging", n, c) for n, c in run_staging(spark, raw, staged_dir, run_dir).items()]
 
     stored = StoredStaging(spark, staged_dir)
-    write_table(key_checks(stored.get, f"{run_dir}/checks"), f"{run_dir}/checks/report")
+    if not _exists(spark, f"{run_dir}/checks/report/_SUCCESS"):
+        write_table(key_checks(stored.get, f"{run_dir}/checks"), f"{run_dir}/checks/report")
 
     catalog = Catalog(stored, as_of)
     for layer, names in LAYERS:
