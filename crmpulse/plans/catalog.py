@@ -94,6 +94,10 @@ class Catalog:
     def _build_current_contacts(self):
         return current.current_contacts(self._s("stage_contacts"), self["current_owners"])
 
+    def _build_contact_rows(self):
+        """Current contacts without owner attributes, for tables that never read them."""
+        return current.current_contacts(self._s("stage_contacts"), None)
+
     def _build_current_deals(self):
         return current.current_deals(self._s("stage_deals"), self._s("stage_deal_stages"), self["current_owners"])
 
@@ -105,6 +109,10 @@ class Catalog:
     def _build_current_engagements(self):
         return current.current_engagements(self["engagement_versions"], self["current_owners"])
 
+    def _build_engagement_rows(self):
+        """Current engagements without owner attributes, for reports that never read them."""
+        return current.current_engagements(self["engagement_versions"], None)
+
     def _build_current_goals(self):
         return current.current_goals(self._s("stage_goals"), self["current_owners"])
 
@@ -118,6 +126,10 @@ class Catalog:
     def _build_current_form_submissions(self):
         return current.current_form_submissions(self._s("stage_form_submissions"))
 
+    def _build_deal_rows(self):
+        """Sales deal rows without owner attributes, for reports that never read them."""
+        return sales.sales_deals(current.current_deals(self._s("stage_deals"), self._s("stage_deal_stages"), None))
+
     def _build_deal_line_items_enriched(self):
         return current.deal_line_items_enriched(self._s("stage_deal_line_items"), self["current_deals"])
 
@@ -135,10 +147,10 @@ class Catalog:
         return activity.activity_by_owner(self["current_owners"], self["current_engagements"])
 
     def _build_activity_volume_monthly(self):
-        return activity.activity_volume_monthly(self["current_engagements"], self.as_of)
+        return activity.activity_volume_monthly(self["engagement_rows"], self.as_of)
 
     def _build_task_completion_monthly(self):
-        return activity.task_completion_monthly(self["current_engagements"], self.as_of)
+        return activity.task_completion_monthly(self["engagement_rows"], self.as_of)
 
     def _build_inactive_contacts_30d(self):
         return activity.inactive_contacts_30d(self["marketing_leads"])
@@ -196,10 +208,10 @@ class Catalog:
         return marketing.top_forms_performance(self._s("stage_form_submissions"), self["marketing_leads"])
 
     def _build_form_performance(self):
-        return marketing.form_performance(self["current_form_submissions"], self["current_contacts"])
+        return marketing.form_performance(self["current_form_submissions"], self["contact_rows"])
 
     def _build_form_reach_approx(self):
-        return marketing.form_reach_approx(self["current_form_submissions"], self["current_contacts"])
+        return marketing.form_reach_approx(self["current_form_submissions"], self["contact_rows"])
 
     def _build_contact_funnel_versions(self):
         return marketing.contact_funnel_versions(self._s("stage_contacts"))
@@ -216,28 +228,28 @@ class Catalog:
         return sales.goals_vs_actual(self["current_goals"], self["sales_deals"])
 
     def _build_revenue_yearly(self):
-        return sales.revenue_yearly(self["sales_deals"])
+        return sales.revenue_yearly(self["deal_rows"])
 
     def _build_revenue_vs_target_yearly(self):
         return sales.revenue_vs_target_yearly(self["goals_vs_actual"])
 
     def _build_win_rate_yearly(self):
-        return sales.win_rate_yearly(self["sales_deals"])
+        return sales.win_rate_yearly(self["deal_rows"])
 
     def _build_won_by_owner_yearly(self):
         return sales.won_by_owner_yearly(self["sales_deals"])
 
     def _build_deals_volume_monthly(self):
-        return sales.deals_volume_monthly(self["sales_deals"])
+        return sales.deals_volume_monthly(self["deal_rows"])
 
     def _build_loss_rate_by_stage(self):
-        return sales.loss_rate_by_stage(self["sales_deals"])
+        return sales.loss_rate_by_stage(self["deal_rows"])
 
     def _build_loss_rate_by_stage_yearly(self):
-        return sales.loss_rate_by_stage_yearly(self["sales_deals"])
+        return sales.loss_rate_by_stage_yearly(self["deal_rows"])
 
     def _build_enrollments_yearly(self):
-        return sales.enrollments_yearly(self["sales_deals"])
+        return sales.enrollments_yearly(self["deal_rows"])
 
     def _build_deals_latest_extracted(self):
         return sales.deals_latest_extracted(self._s("stage_deals"))
@@ -251,7 +263,7 @@ class Catalog:
         return support.contact_ticket_rollup(self._s("stage_ticket_contacts"), self["current_tickets"])
 
     def _build_cs_tickets(self):
-        return support.cs_tickets(self["current_tickets"], self._s("stage_ticket_contacts"), self["current_contacts"])
+        return support.cs_tickets(self["current_tickets"], self._s("stage_ticket_contacts"), self["contact_rows"])
 
     def _build_cs_clients(self):
         return support.cs_clients(self["marketing_leads"], self["contact_ticket_rollup"],
@@ -264,10 +276,10 @@ class Catalog:
         return support.satisfaction_proxy_global(self["cs_tickets"])
 
     def _build_ticket_resolution_monthly(self):
-        return support.ticket_resolution_monthly(self["cs_tickets"])
+        return support.ticket_resolution_monthly(self["current_tickets"])
 
     def _build_time_to_close_global(self):
-        return support.time_to_close_global(self["cs_tickets"])
+        return support.time_to_close_global(self["current_tickets"])
 
 
 # Layer of every published table, used by the full refresh report.

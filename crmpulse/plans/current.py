@@ -59,13 +59,20 @@ def owner_lookup(owners: DataFrame) -> DataFrame:
     )
 
 
-def with_owner(df: DataFrame, owners: DataFrame, key: str = "owner_id") -> DataFrame:
-    """Left-join owner attributes; unmatched rows keep NULLs."""
+def with_owner(df: DataFrame, owners: DataFrame | None, key: str = "owner_id") -> DataFrame:
+    """Left-join owner attributes; unmatched rows keep NULLs.
+
+    Without ``owners`` the columns are typed NULLs: reports that never read
+    owner attributes skip the owner plan entirely.
+    """
+    if owners is None:
+        return df.select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(
+            OWNER_COLUMNS, ["string", "string", "string", "boolean"])])
     lookup = owner_lookup(owners)
     return df.join(lookup, df[key] == lookup["_owner_key"], "left").drop("_owner_key")
 
 
-def current_contacts(stage_contacts: DataFrame, owners: DataFrame) -> DataFrame:
+def current_contacts(stage_contacts: DataFrame, owners: DataFrame | None) -> DataFrame:
     latest = latest_version(stage_contacts, "contact_id", "updated_at")
     joined = with_owner(latest, owners)
     return joined.select(
@@ -91,7 +98,7 @@ def deal_status(is_won, is_lost, is_closed):
     return (F.when(is_won, "WON").when(is_lost, "LOST").when(is_closed, "CLOSED_OTHER").otherwise("OPEN"))
 
 
-def current_deals(stage_deals: DataFrame, deal_stages: DataFrame, owners: DataFrame) -> DataFrame:
+def current_deals(stage_deals: DataFrame, deal_stages: DataFrame, owners: DataFrame | None) -> DataFrame:
     """Latest deal version with its stage (every landed copy of the pipeline) and owner."""
     latest = latest_version(stage_deals, "deal_id", "updated_at_raw")
     stages = F.broadcast(deal_stages.select(
@@ -176,7 +183,7 @@ def engagement_versions(calls: DataFrame, emails: DataFrame, meetings: DataFrame
     return out
 
 
-def current_engagements(versions: DataFrame, owners: DataFrame) -> DataFrame:
+def current_engagements(versions: DataFrame, owners: DataFrame | None) -> DataFrame:
     latest = latest_version(versions, ["engagement_type", "engagement_id"], "updated_at")
     return with_owner(latest, owners).select(*ENGAGEMENT_COLUMNS, *OWNER_COLUMNS)
 

@@ -29,6 +29,14 @@ from crmpulse.sources.raw import RawTables
 
 LAYERS = (("current", CURRENT_TABLES), ("mart", MART_TABLES), ("kpi", KPI_TABLES))
 
+# Internal inputs that a written table can serve once stored (extra owner
+# columns are simply not read).
+STORED_ALIASES = {
+    "current_contacts": ("contact_rows",),
+    "current_engagements": ("engagement_rows",),
+    "sales_deals": ("deal_rows",),
+}
+
 
 def default_run_id(as_of: datetime) -> str:
     return as_of.strftime("%Y%m%dT%H%M%SZ")
@@ -130,6 +138,8 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetim
         for name in names:
             table = write_table(catalog.table(name), f"{run_dir}/{layer}/{name}")
             catalog._memo[name] = table
+            for alias in STORED_ALIASES.get(name, ()):
+                catalog._memo[alias] = table
             publish(spark, run_dir, name, table)
             report.append((layer, name, table.count()))
     _append_line(spark, run_dir, "_COMPLETE")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmpulse.functions.columns import MONEY, count_where, month_start, ratio, year_start
 from crmpulse.operators.arrays import spread_months
-from crmpulse.operators.series import align, with_prior_period
+from crmpulse.operators.series import with_prior_period
 from crmpulse.operators.versions import latest_by
 
 WON, LOST = "WON", "LOST"
@@ -109,15 +109,23 @@ def won_by_owner_yearly(deals: DataFrame) -> DataFrame:
 
 
 def deals_volume_monthly(deals: DataFrame) -> DataFrame:
-    created = deals.where(F.col("created_at").isNotNull()).groupBy(
-        month_start("created_at").alias("month_start")).agg(F.count(F.lit(1)).alias("deals_created_count"))
+    """Deals created per creation month and won or lost per closing month, in one pass.
+
+    Each deal row yields a creation event and, when won or lost with a close
+    time, a closing event; one aggregation counts both.
+    """
     status = F.col("deal_status")
-    closed = deals.where(status.isin(WON, LOST) & F.col("closed_at").isNotNull()).groupBy(
-        month_start("closed_at").alias("month_start")).agg(
-        count_where(status == WON).alias("deals_won_count"),
-        count_where(status == LOST).alias("deals_lost_count"),
+    events = deals.select(F.explode(F.array(
+        F.when(F.col("created_at").isNotNull(),
+               F.struct(month_start("created_at").alias("month_start"), F.lit("CREATED").alias("kind"))),
+        F.when(status.isin(WON, LOST) & F.col("closed_at").isNotNull(),
+               F.struct(month_start("closed_at").alias("month_start"), status.alias("kind"))),
+    )).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    return events.groupBy("month_start").agg(
+        count_where(F.col("kind") == "CREATED").alias("deals_created_count"),
+        count_where(F.col("kind") == WON).alias("deals_won_count"),
+        count_where(F.col("kind") == LOST).alias("deals_lost_count"),
     )
-    return align(created, closed, "month_start", ["deals_created_count", "deals_won_count", "deals_lost_count"])
 
 
 def loss_rate_by_stage(deals: DataFrame) -> DataFrame:
@@ -174,9 +182,8 @@ def monthly_goal_targets(stage_goals: DataFrame) -> DataFrame:
         & F.col("end_datetime").isNotNull() & F.col("target_amount_home_currency").isNotNull()
     )
     months = spread_months(quota, "start_datetime", "end_datetime", "goal_month")
-    per_goal = months.groupBy(F.col("goal_id").alias("_g")).agg(F.count(F.lit(1)).alias("_months"))
-    joined = months.join(per_goal, months["goal_id"] == per_goal["_g"])
-    return joined.select(
+    per_goal = Window.partitionBy("goal_id")
+    return months.select(
         "goal_id", "goal_name", "goal_type", "owner_id", "goal_month",
-        ratio("target_amount_home_currency", "_months").alias("monthly_target_amount"),
+        ratio("target_amount_home_currency", F.count(F.lit(1)).over(per_goal)).alias("monthly_target_amount"),
     )

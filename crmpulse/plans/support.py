@@ -158,18 +158,25 @@ def satisfaction_proxy_global(tickets_mart: DataFrame) -> DataFrame:
     return agg.select(*cols)
 
 
-def ticket_resolution_monthly(tickets_mart: DataFrame) -> DataFrame:
-    dated = tickets_mart.where(F.col("created_at").isNotNull())
-    created = dated.groupBy(month_start("created_at").alias("month_start")).agg(
-        F.count(F.lit(1)).alias("tickets_created_count"))
-    closed = dated.where(F.col("is_closed") & F.col("closed_at").isNotNull()).groupBy(
-        month_start("closed_at").alias("month_start")).agg(F.count(F.lit(1)).alias("tickets_closed_count"))
-    aligned = created.join(closed, "month_start", "full").select(
-        "month_start",
-        F.coalesce("tickets_created_count", F.lit(0)).cast("bigint").alias("tickets_created_count"),
-        F.coalesce("tickets_closed_count", F.lit(0)).cast("bigint").alias("tickets_closed_count"),
+def ticket_resolution_monthly(tickets: DataFrame) -> DataFrame:
+    """Tickets created and closed per month, from ticket rows with a creation time.
+
+    Each row yields up to two events (its creation month, and its closing
+    month when closed), so both series come from one pass and one
+    aggregation instead of two aggregations aligned by a full outer join.
+    Works on current tickets or the ticket mart, which has the same rows.
+    """
+    dated = tickets.where(F.col("created_at").isNotNull())
+    events = dated.select(F.explode(F.array(
+        F.struct(month_start("created_at").alias("month_start"), F.lit("created").alias("kind")),
+        F.when(F.col("is_closed") & F.col("closed_at").isNotNull(),
+               F.struct(month_start("closed_at").alias("month_start"), F.lit("closed").alias("kind"))),
+    )).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    agg = events.groupBy("month_start").agg(
+        count_where(F.col("kind") == "created").alias("tickets_created_count"),
+        count_where(F.col("kind") == "closed").alias("tickets_closed_count"),
     )
-    return aligned.withColumn(
+    return agg.withColumn(
         "tickets_resolution_rate", ratio("tickets_closed_count", "tickets_created_count")
     ).orderBy("month_start")
 

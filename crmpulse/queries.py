@@ -20,95 +20,95 @@ def _table(spark: SparkSession, raw_dir: str, name: str, as_of: datetime | str |
 
 
 def stage_calls(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_calls: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed call version typed: time, duration, direction, status, outcome, owner and links."""
     return _table(spark, raw_dir, "stage_calls")
 
 def stage_emails(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_emails: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed email engagement version typed: time, subject, status, direction, owner and links."""
     return _table(spark, raw_dir, "stage_emails")
 
 def stage_meetings(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_meetings: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed meeting version typed: time, start, end, title, body, owner and links."""
     return _table(spark, raw_dir, "stage_meetings")
 
 def stage_notes(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_notes: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed note version typed: HTML body, preview text, owner and links."""
     return _table(spark, raw_dir, "stage_notes")
 
 def stage_tasks(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_tasks: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed task version typed, with completion as an integer and overdue flags defaulting to false."""
     return _table(spark, raw_dir, "stage_tasks")
 
 def stage_meeting_contacts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_meeting_contacts: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Meeting to contact links from every landed meeting version."""
     return _table(spark, raw_dir, "stage_meeting_contacts")
 
 def stage_meeting_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_meeting_companies: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Meeting to company links from every landed meeting version."""
     return _table(spark, raw_dir, "stage_meeting_companies")
 
 def stage_note_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_note_tickets: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Note to ticket links from every landed note version."""
     return _table(spark, raw_dir, "stage_note_tickets")
 
 def stage_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_tickets: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed ticket version typed; creation and update times fall back to root dates, closure follows the close date."""
     return _table(spark, raw_dir, "stage_tickets")
 
 def stage_ticket_contacts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_ticket_contacts: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Ticket to contact links from every landed ticket version."""
     return _table(spark, raw_dir, "stage_ticket_contacts")
 
 def stage_owners(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_owners: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed version of the active-owner stream typed."""
     return _table(spark, raw_dir, "stage_owners")
 
 def stage_owners_archived(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_owners_archived: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed version of the archived-owner stream typed."""
     return _table(spark, raw_dir, "stage_owners_archived")
 
 def stage_owners_all(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_owners_all: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Both owner streams in one table, the archived flag taken from the stream."""
     return _table(spark, raw_dir, "stage_owners_all")
 
 def stage_contacts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_contacts: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed contact version typed; blank text becomes NULL and dates fall back to root dates."""
     return _table(spark, raw_dir, "stage_contacts")
 
 def stage_companies(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_companies: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed company version typed."""
     return _table(spark, raw_dir, "stage_companies")
 
 def stage_deals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_deals: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed deal version typed: stage, owner, company, amounts, probabilities, flags and dates."""
     return _table(spark, raw_dir, "stage_deals")
 
 def stage_deal_line_items(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_deal_line_items: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Deal to line-item links from every landed deal version, dropping empty and malformed ids."""
     return _table(spark, raw_dir, "stage_deal_line_items")
 
 def stage_deal_stages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_deal_stages: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """One row per stage of every landed deal pipeline, keeping pipelines without stages."""
     return _table(spark, raw_dir, "stage_deal_stages")
 
 def stage_ticket_stages(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_ticket_stages: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """One row per stage of every landed ticket pipeline; pipelines without stages give no row."""
     return _table(spark, raw_dir, "stage_ticket_stages")
 
 def stage_products(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_products: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed product version typed."""
     return _table(spark, raw_dir, "stage_products")
 
 def stage_forms(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_forms: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed form version typed: id, name, type, dates and configuration."""
     return _table(spark, raw_dir, "stage_forms")
 
 def stage_form_submissions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_form_submissions: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed form submission typed, with the first email and name answers as columns."""
     return _table(spark, raw_dir, "stage_form_submissions")
 
 def stage_goals(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Staged table stage_goals: every landed version typed into columns (see crmpulse.plans.staging)."""
+    """Every landed goal version typed: type, status, period, owner, targets and progress."""
     return _table(spark, raw_dir, "stage_goals")
 
 def current_owners(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
