@@ -33,7 +33,8 @@ def oracle_rows(folder, name):
     con.execute("SET TimeZone = 'UTC'")
     for t in RAW_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql.load(name)).fetchall()
+    text = sql.load(name).replace("(current_timestamp AT TIME ZONE 'UTC')", "TIMESTAMP '2025-06-15 12:00:00'")
+    return con.execute(text).fetchall()
 
 
 @pytest.mark.parametrize("sample", ["sf0.01", "odd"])
