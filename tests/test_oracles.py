@@ -6,6 +6,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import Row
 
 from crmpulse import queries
 from crmpulse.plans import sql
@@ -15,6 +16,12 @@ AS_OF = "2025-06-15T12:00:00Z"
 
 
 def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, list):
+        return [_norm(x) for x in v]
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, decimal.Decimal):
