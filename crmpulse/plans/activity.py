@@ -22,47 +22,34 @@ def _type_counts(type_col: str = "engagement_type", names: dict[str, str] = TYPE
     return [count_where(F.col(type_col) == F.lit(t)).alias(names[t]) for t in TYPE_COUNT]
 
 
-def engagement_links(calls: DataFrame, emails: DataFrame, meetings: DataFrame, notes: DataFrame,
-                     tasks: DataFrame, meeting_contacts: DataFrame) -> DataFrame:
+def engagement_links_from_versions(versions: DataFrame) -> DataFrame:
     """One link per (type, engagement, contact), carrying the latest activity time.
 
-    Calls, emails, tasks and notes link every staged version to each contact
-    in its array.  Meetings link every version to every contact the meeting
-    was ever bridged to; the version with the latest meeting time (NULL
-    first) wins for every such contact, so it is chosen once per meeting and
-    then joined to the distinct bridge rows instead of multiplying versions
-    by contacts.
+    Calls, emails, tasks and notes link every version to each contact in its
+    array.  Meetings link every version to every contact the meeting was ever
+    linked to (the contact arrays of all its versions); the version with the
+    latest meeting time (NULL first) wins for every such contact, so it is
+    chosen once per meeting and joined to the distinct contact rows instead
+    of multiplying versions by contacts.
     """
-    def flat(df, kind, id_col, ts_col, completed=None):
-        return df.select(
-            F.lit(kind).alias("engagement_type"),
-            F.col(id_col).alias("engagement_id"),
-            F.explode("contacts_json").alias("contact_id"),
-            F.col(ts_col).alias("activity_ts"),
-            (completed if completed is not None else F.lit(False)).alias("completed"),
-            "owner_id", "extracted_at",
-        )
-
-    flat_links = (
-        flat(calls, "CALL", "call_id", "call_timestamp")
-        .unionByName(flat(emails, "EMAIL", "email_id", "email_timestamp"))
-        .unionByName(flat(notes, "NOTE", "note_id", "created_at_raw"))
-        .unionByName(flat(tasks, "TASK", "task_id", "task_timestamp", F.col("is_completed") != 0))
+    t = F.col("engagement_type")
+    flat_links = versions.where(t != "MEETING").select(
+        "engagement_type", "engagement_id", F.explode("contacts_json").alias("contact_id"),
+        F.col("activity_timestamp").alias("activity_ts"),
+        F.coalesce("is_completed", F.lit(False)).alias("completed"), "owner_id", "extracted_at",
     )
     order = [F.col("activity_ts").isNull(), F.col("activity_ts"), F.col("extracted_at"), F.col("completed")]
     flat_best = latest_by(flat_links, ["engagement_type", "engagement_id", "contact_id"], order)
 
-    versions = meetings.select(
-        F.col("meeting_id").alias("engagement_id"), F.col("meeting_timestamp").alias("activity_ts"),
-        "owner_id", "extracted_at",
-    )
-    best_meeting = latest_by(versions, ["engagement_id"],
-                             [F.col("activity_ts").isNull(), F.col("activity_ts"), F.col("extracted_at")])
-    contacts = meeting_contacts.select(F.col("meeting_id").alias("engagement_id"), "contact_id").distinct()
+    meetings = versions.where(t == "MEETING")
+    best_meeting = latest_by(
+        meetings.select("engagement_id", F.col("activity_timestamp").alias("activity_ts"), "owner_id", "extracted_at"),
+        ["engagement_id"], [F.col("activity_ts").isNull(), F.col("activity_ts"), F.col("extracted_at")])
+    contacts = meetings.select("engagement_id", F.explode("contacts_json").alias("_c")).select(
+        "engagement_id", F.col("_c").cast("bigint").cast("string").alias("contact_id")).distinct()
     meeting_links = best_meeting.join(contacts, "engagement_id").select(
-        F.lit("MEETING").alias("engagement_type"), "engagement_id",
-        F.col("contact_id").cast("string").alias("contact_id"),
-        "activity_ts", F.lit(False).alias("completed"), "owner_id", "extracted_at",
+        F.lit("MEETING").alias("engagement_type"), "engagement_id", "contact_id", "activity_ts",
+        F.lit(False).alias("completed"), "owner_id", "extracted_at",
     )
     return flat_best.unionByName(meeting_links).drop("extracted_at")
 

@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crmpulse.plans import activity, current, marketing, sales, support
-from crmpulse.plans.staging import STAGING, build_staged
+from crmpulse.plans.staging import STAGING, build_staged, parsed_engagements
 from crmpulse.session import resolve_as_of, use_utc
 from crmpulse.sources.raw import RawTables
 
@@ -102,6 +102,9 @@ class Catalog:
         return current.current_deals(self._s("stage_deals"), self._s("stage_deal_stages"), self["current_owners"])
 
     def _build_engagement_versions(self):
+        if isinstance(self.staging, ParsedStaging):
+            # Straight from the raw export: one scan and one parse for all five types.
+            return current.engagement_versions_parsed(parsed_engagements(self.staging.raw))
         return current.engagement_versions(self._s("stage_calls"), self._s("stage_emails"),
                                            self._s("stage_meetings"), self._s("stage_notes"),
                                            self._s("stage_tasks"))
@@ -136,9 +139,7 @@ class Catalog:
     # ---------------------------------------------------------- activity
 
     def _build_engagement_links(self):
-        return activity.engagement_links(self._s("stage_calls"), self._s("stage_emails"),
-                                         self._s("stage_meetings"), self._s("stage_notes"),
-                                         self._s("stage_tasks"), self._s("stage_meeting_contacts"))
+        return activity.engagement_links_from_versions(self["engagement_versions"])
 
     def _build_contact_activity(self):
         return activity.contact_activity(self["engagement_links"], self.as_of)

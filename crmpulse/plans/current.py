@@ -183,6 +183,57 @@ def engagement_versions(calls: DataFrame, emails: DataFrame, meetings: DataFrame
     return out
 
 
+def engagement_versions_parsed(parsed: DataFrame) -> DataFrame:
+    """Every landed engagement version in one schema, from a single parse of the raw table.
+
+    ``parsed`` holds ``stream``, the parsed payload ``j`` and ``extracted_at``
+    (:func:`crmpulse.plans.staging.parsed_engagements`).  Type-specific
+    fields are chosen by stream with conditional expressions, so the raw
+    table is scanned and parsed once instead of once per engagement type.
+    Typing follows the per-type staging tables.
+    """
+    stream = F.col("stream")
+
+    def p(name):
+        return F.col(f"j.properties.{name}")
+
+    kind = (F.when(stream == "engagements_calls", "CALL").when(stream == "engagements_emails", "EMAIL")
+            .when(stream == "engagements_meetings", "MEETING").when(stream == "engagements_notes", "NOTE")
+            .when(stream == "engagements_tasks", "TASK"))
+    typed_rows = parsed.select(kind.alias("engagement_type"), "j", "extracted_at").where(
+        F.col("engagement_type").isNotNull())
+    t = F.col("engagement_type")
+    created = typed(F.col("j.createdAt"), "timestamp")
+    activity = F.when(t == "NOTE", created).otherwise(typed(p("hs_timestamp"), "timestamp"))
+    return typed_rows.select(
+        typed(F.col("j.id"), "bigint").cast("string").alias("engagement_id"),
+        t.alias("engagement_type"),
+        created.alias("created_at"),
+        typed(F.col("j.updatedAt"), "timestamp").alias("updated_at"),
+        activity.alias("activity_timestamp"),
+        F.to_date(activity).alias("activity_date"),
+        typed(p("hubspot_owner_id"), "bigint").alias("owner_id"),
+        F.when(t == "CALL", p("hs_call_status")).when(t == "EMAIL", p("hs_email_status"))
+        .when(t == "TASK", p("hs_task_status")).alias("status"),
+        F.when(t == "CALL", p("hs_call_outcome")).alias("outcome"),
+        F.when(t == "CALL", p("hs_call_direction")).when(t == "EMAIL", p("hs_email_direction")).alias("direction"),
+        F.when(t == "CALL", typed(p("hs_call_duration"), "int").cast("double"))
+        .when(t == "MEETING", seconds_between(typed(p("hs_meeting_start_time"), "timestamp"),
+                                              typed(p("hs_meeting_end_time"), "timestamp")))
+        .alias("duration_seconds"),
+        F.when(t == "EMAIL", p("hs_email_subject")).when(t == "TASK", p("hs_task_subject"))
+        .when(t == "MEETING", p("hs_meeting_title")).alias("subject"),
+        F.when(t == "MEETING", p("hs_meeting_body")).when(t == "NOTE", p("hs_body_preview")).alias("body_text"),
+        F.when(t == "NOTE", p("hs_note_body")).alias("body_html"),
+        F.when(t == "TASK", F.coalesce(typed(p("hs_task_is_completed"), "int"), F.lit(0)) != 0).alias("is_completed"),
+        F.col("j.contacts").alias("contacts_json"),
+        F.col("j.companies").alias("companies_json"),
+        F.col("j.deals").alias("deals_json"),
+        F.col("j.tickets").alias("tickets_json"),
+        "extracted_at",
+    )
+
+
 def current_engagements(versions: DataFrame, owners: DataFrame | None) -> DataFrame:
     latest = latest_version(versions, ["engagement_type", "engagement_id"], "updated_at")
     return with_owner(latest, owners).select(*ENGAGEMENT_COLUMNS, *OWNER_COLUMNS)

@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crmpulse.plans.catalog import CURRENT_TABLES, KPI_TABLES, MART_TABLES, Catalog, StoredStaging
 from crmpulse.plans.quality import key_checks
-from crmpulse.plans.staging import DERIVED, PARSED, STAGING, STAGING_SOURCES, build_staged
+from crmpulse.plans.staging import (
+    DERIVED, ENGAGEMENT_TABLES, PARSED, STAGING, STAGING_SOURCES, build_staged, parsed_engagements,
+)
 from crmpulse.session import resolve_as_of, use_utc
 from crmpulse.sources.raw import RawTables
 
@@ -55,11 +57,14 @@ def _append_line(spark: SparkSession, path: str, line: str) -> None:
     fs.create(jvm_path, True).close()
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` unless a committed copy exists; return the stored table."""
     spark = df.sparkSession
     if not _exists(spark, f"{path}/_SUCCESS"):
-        df.write.mode("overwrite").parquet(path)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -87,9 +92,13 @@ def run_staging(spark: SparkSession, raw: RawTables, staged_dir: str, run_dir: s
     """Write every staged table; bridges and unions are derived from written staging."""
     stored = StoredStaging(spark, staged_dir)
     rows: dict[str, int] = {}
+    # The largest export is parsed once into a stream-partitioned table; each
+    # engagement staging table then reads only its own partition.
+    engagements = write_table(parsed_engagements(raw), f"{staged_dir}/_parsed_engagements", partition_by="stream")
     order = [n for n in STAGING if n in PARSED] + [n for n in STAGING if n in DERIVED]
     for name in order:
-        df = build_staged(name, raw, stored.get)
+        source = engagements if name in ENGAGEMENT_TABLES else raw
+        df = build_staged(name, source, stored.get)
         table = write_table(df, f"{staged_dir}/{name}")
         rows[name] = table.count()
         if run_dir:

@@ -36,9 +36,23 @@ def _rows(raw: RawTables | DataFrame, table: str, stream: str | None = None) ->
 
 
 def _parsed(df: DataFrame, schema) -> DataFrame:
+    """The payload as a struct ``j``; rows stored already parsed are used as they are."""
+    if "j" in df.columns:
+        return df.select("j", "extracted_at")
     return df.select(parse_payload(F.col("payload"), schema).alias("j"), "extracted_at")
 
 
+def parsed_engagements(raw: RawTables | DataFrame) -> DataFrame:
+    """Every landed engagement row with its payload parsed once, keyed by stream.
+
+    Written partitioned by stream, it lets the five engagement staging tables
+    read their own partition instead of each scanning and parsing the whole
+    raw table.
+    """
+    rows = _rows(raw, "raw_engagements")
+    return rows.select("stream", parse_payload(F.col("payload"), P.ENGAGEMENT).alias("j"), "extracted_at")
+
+
 def _j(path: str):
     return F.col(f"j.{path}")
 
@@ -483,6 +497,9 @@ STAGING = (
 )
 
 
+ENGAGEMENT_TABLES = ("stage_calls", "stage_emails", "stage_meetings", "stage_notes", "stage_tasks")
+
+
 def build_staged(name: str, raw: RawTables, get) -> DataFrame:
     """Build staged table ``name`` from ``raw``; derived tables read their inputs through ``get``."""
     if name in PARSED:
