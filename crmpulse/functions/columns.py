@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-MILLIS_PER_DAY = 86_400_000
 MONEY = "decimal(20,6)"
 
 

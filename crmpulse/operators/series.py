@@ -1,9 +1,7 @@
-"""Period series: prior-period comparison and alignment of two series."""
+"""Period series: comparison with the same period a year (or any interval) earlier."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +28,3 @@ def with_prior_period(series: DataFrame, period: str, measure: str, interval: st
         (F.col(measure) - F.col(prev)).alias(diff),
         ratio(F.col(measure) - F.col(prev), F.col(prev)).alias(diff_ratio),
     )
-
-
-def align(left: DataFrame, right: DataFrame, period: str, zero_fill: Sequence[str]) -> DataFrame:
-    """Full outer join of two series on ``period``; missing counts become 0."""
-    joined = left.join(right, period, "full")
-    return joined.select(
-        period,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in zero_fill],
-    )

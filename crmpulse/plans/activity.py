@@ -7,11 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.functions.columns import count_where, first_digits, month_date, month_start, ratio
+from crmpulse.functions.columns import count_where, first_digits, month_date, month_start, ratio, typed
 from crmpulse.operators.ranking import global_row_number
 from crmpulse.operators.versions import latest_by
 
-TYPES = ("CALL", "EMAIL", "TASK", "MEETING", "NOTE")
 TYPE_COUNT = {"CALL": "calls_count", "EMAIL": "emails_count", "TASK": "tasks_count",
               "MEETING": "meetings_count", "NOTE": "notes_count"}
 ACTIVE_WINDOW_DAYS = 30
@@ -22,6 +21,35 @@ def _type_counts(type_col: str = "engagement_type", names: dict[str, str] = TYPE
     return [count_where(F.col(type_col) == F.lit(t)).alias(names[t]) for t in TYPE_COUNT]
 
 
+def activity_versions_parsed(parsed: DataFrame) -> DataFrame:
+    """Engagement versions reduced to what contact activity reads, from one parse.
+
+    ``parsed`` holds ``stream``, the payload parsed with the narrow activity
+    schema as ``j``, and ``extracted_at``.  Typing follows the staging tables:
+    notes are timed by their creation time, tasks are complete when the
+    completion code is non-zero.
+    """
+    stream = F.col("stream")
+    kind = (F.when(stream == "engagements_calls", "CALL").when(stream == "engagements_emails", "EMAIL")
+            .when(stream == "engagements_meetings", "MEETING").when(stream == "engagements_notes", "NOTE")
+            .when(stream == "engagements_tasks", "TASK"))
+    rows = parsed.select(kind.alias("engagement_type"), "j", "extracted_at").where(
+        F.col("engagement_type").isNotNull())
+    t = F.col("engagement_type")
+    activity = F.when(t == "NOTE", typed(F.col("j.createdAt"), "timestamp")).otherwise(
+        typed(F.col("j.properties.hs_timestamp"), "timestamp"))
+    return rows.select(
+        "engagement_type",
+        typed(F.col("j.id"), "bigint").cast("string").alias("engagement_id"),
+        activity.alias("activity_timestamp"),
+        F.when(t == "TASK", F.coalesce(typed(F.col("j.properties.hs_task_is_completed"), "int"), F.lit(0)) != 0)
+        .alias("is_completed"),
+        typed(F.col("j.properties.hubspot_owner_id"), "bigint").alias("owner_id"),
+        F.col("j.contacts").alias("contacts_json"),
+        "extracted_at",
+    )
+
+
 def engagement_links_from_versions(versions: DataFrame) -> DataFrame:
     """One link per (type, engagement, contact), carrying the latest activity time.
 

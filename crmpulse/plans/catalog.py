@@ -18,8 +18,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crmpulse.plans import activity, current, marketing, sales, support
-from crmpulse.plans.staging import STAGING, build_staged, parsed_engagements
+from crmpulse.plans.staging import RAW_BRIDGES, STAGING, bridge_from_raw, build_staged, parsed_engagements
 from crmpulse.session import resolve_as_of, use_utc
+from crmpulse.sources import payloads
 from crmpulse.sources.raw import RawTables
 
 
@@ -32,7 +33,10 @@ class ParsedStaging:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._memo:
-            self._memo[name] = build_staged(name, self.raw, self.get)
+            if name in RAW_BRIDGES:
+                self._memo[name] = bridge_from_raw(self.raw, name)
+            else:
+                self._memo[name] = build_staged(name, self.raw, self.get)
         return self._memo[name]
 
 
@@ -139,6 +143,10 @@ class Catalog:
     # ---------------------------------------------------------- activity
 
     def _build_engagement_links(self):
+        if isinstance(self.staging, ParsedStaging):
+            # Straight from the raw export: one scan, parsing only the fields links read.
+            parsed = parsed_engagements(self.staging.raw, payloads.ENGAGEMENT_ACTIVITY)
+            return activity.engagement_links_from_versions(activity.activity_versions_parsed(parsed))
         return activity.engagement_links_from_versions(self["engagement_versions"])
 
     def _build_contact_activity(self):

@@ -16,7 +16,6 @@ each JSON payload is parsed once and each shared table is computed once.
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,10 +152,3 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetim
             report.append((layer, name, table.count()))
     _append_line(spark, run_dir, "_COMPLETE")
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
-
-
-def latest_run(out_dir: str) -> str | None:
-    """The newest completed run folder under a local ``out_dir``, if any."""
-    runs = sorted(d for d in os.listdir(out_dir) if d.startswith("run=")
-                  and os.path.exists(os.path.join(out_dir, d, "_COMPLETE")))
-    return os.path.join(out_dir, runs[-1]) if runs else None

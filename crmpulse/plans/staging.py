@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crmpulse.functions.columns import blank_to_null, epoch_millis, flag, money, ts, typed
 from crmpulse.operators.arrays import bridge
@@ -42,7 +43,7 @@ def _parsed(df: DataFrame, schema) -> DataFrame:
     return df.select(parse_payload(F.col("payload"), schema).alias("j"), "extracted_at")
 
 
-def parsed_engagements(raw: RawTables | DataFrame) -> DataFrame:
+def parsed_engagements(raw: RawTables | DataFrame, schema=P.ENGAGEMENT) -> DataFrame:
     """Every landed engagement row with its payload parsed once, keyed by stream.
 
     Written partitioned by stream, it lets the five engagement staging tables
@@ -50,7 +51,7 @@ def parsed_engagements(raw: RawTables | DataFrame) -> DataFrame:
     raw table.
     """
     rows = _rows(raw, "raw_engagements")
-    return rows.select("stream", parse_payload(F.col("payload"), P.ENGAGEMENT).alias("j"), "extracted_at")
+    return rows.select("stream", parse_payload(F.col("payload"), schema).alias("j"), "extracted_at")
 
 
 def _j(path: str):
@@ -499,6 +500,23 @@ STAGING = (
 
 ENGAGEMENT_TABLES = ("stage_calls", "stage_emails", "stage_meetings", "stage_notes", "stage_tasks")
 
+# Engagement bridges built straight from the raw export parse only the id and
+# the one array they need: (stream, array, parent column, element column).
+RAW_BRIDGES = {
+    "stage_meeting_contacts": ("engagements_meetings", "contacts", "meeting_id", "contact_id"),
+    "stage_meeting_companies": ("engagements_meetings", "companies", "meeting_id", "company_id"),
+    "stage_note_tickets": ("engagements_notes", "tickets", "note_id", "ticket_id"),
+}
+
+
+def bridge_from_raw(raw: RawTables | DataFrame, name: str) -> DataFrame:
+    """An engagement bridge from the raw export, parsing only the id and its array."""
+    stream, array, parent_as, element_as = RAW_BRIDGES[name]
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField(array, P.IDS)])
+    rows = _parsed(_rows(raw, "raw_engagements", stream), schema)
+    ids = rows.select(typed(_j("id"), "bigint").alias("id"), _j(array).alias("arr"))
+    return bridge(ids, "id", "arr", parent_as, element_as)
+
 
 def build_staged(name: str, raw: RawTables, get) -> DataFrame:
     """Build staged table ``name`` from ``raw``; derived tables read their inputs through ``get``."""
@@ -534,10 +552,3 @@ STAGING_SOURCES = {
     "stage_form_submissions": ("raw_form_submissions", None),
     "stage_goals": ("raw_goals", None),
 }
-
-# Staged tables that keep one row per landed row (bridges and pipelines do not).
-RECORD_TABLES = tuple(
-    n for n in STAGING
-    if n not in {"stage_meeting_contacts", "stage_meeting_companies", "stage_note_tickets",
-                 "stage_ticket_contacts", "stage_deal_line_items", "stage_deal_stages", "stage_ticket_stages"}
-)

@@ -81,6 +81,14 @@ ENGAGEMENT = _record(
     tickets=IDS,
 )
 
+# The fields contact activity needs: JSON fields outside a declared schema
+# are skipped by the parser instead of materialized (note bodies run to tens
+# of kilobytes).
+ENGAGEMENT_ACTIVITY = _record(
+    ["hubspot_owner_id", "hs_timestamp", "hs_task_is_completed"],
+    contacts=IDS,
+)
+
 TICKET = _record(
     [
         "subject", "content", "source_type", "createdate", "hs_lastmodifieddate",

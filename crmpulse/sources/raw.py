@@ -59,11 +59,6 @@ class RawTables:
     def path(self, table: str) -> str:
         return f"{self.base}/{table}.parquet"
 
-    def exists(self, table: str) -> bool:
-        if "://" in self.base and not self.base.startswith("file:"):
-            return True
-        return os.path.exists(self.path(table).removeprefix("file:"))
-
     def table(self, table: str) -> DataFrame:
         return self.spark.read.schema(envelope_schema(table)).parquet(self.path(table))
 
