@@ -48,6 +48,8 @@ def oracle_rows(folder, name):
 @pytest.mark.parametrize("name", sql.names())
 def test_query_matches_reference_sql(spark, data_root, sample, name):
     folder = os.path.join(data_root, sample)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {sample} tables under the test data folder")
     fn = getattr(queries, name)
     df = fn(spark, folder, AS_OF) if "as_of" in fn.__code__.co_varnames else fn(spark, folder)
     assert _rows(df.collect()) == _rows(oracle_rows(folder, name))
