@@ -18,7 +18,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crmpulse.plans import activity, current, marketing, sales, support
-from crmpulse.plans.staging import RAW_BRIDGES, STAGING, bridge_from_raw, build_staged, parsed_engagements
+from crmpulse.plans.staging import (
+    RAW_BRIDGES, STAGING, bridge_from_raw, build_staged, owner_rows, parsed_engagements,
+)
 from crmpulse.session import resolve_as_of, use_utc
 from crmpulse.sources import payloads
 from crmpulse.sources.raw import RawTables
@@ -93,6 +95,9 @@ class Catalog:
     # ----------------------------------------------------- current state
 
     def _build_current_owners(self):
+        if isinstance(self.staging, ParsedStaging):
+            # Straight from the raw export: both streams in one scan.
+            return current.current_owners_from_rows(owner_rows(self.staging.raw))
         return current.current_owners(self._s("stage_owners_all"), self._s("stage_owners_archived"))
 
     def _build_current_contacts(self):

@@ -37,8 +37,35 @@ def current_owners(owners_all: DataFrame, owners_archived: DataFrame) -> DataFra
         "created_at", "updated_at", F.lit(None).cast("bigint").alias("user_id"),
         "user_id_incl_inactive", "extracted_at",
     )
-    latest = latest_version(from_union.unionByName(from_archived), "owner_id", "updated_at",
-                            prefer=[F.col("archived_flag")])
+    return _pick_current_owner(from_union.unionByName(from_archived))
+
+
+def current_owners_from_rows(rows: DataFrame) -> DataFrame:
+    """:func:`current_owners` from both owner streams typed in one scan.
+
+    Every row is a candidate with the archived flag taken from its stream;
+    rows of the archived stream are a second candidate with the payload's
+    flag and no user id.  Same result as the two-table form, one scan.
+    """
+    archived_stream = F.col("stream") == "owners_archived"
+    candidate = F.array(
+        F.struct(archived_stream.alias("archived_flag"),
+                 F.when(~archived_stream, F.col("user_id")).alias("user_id")),
+        F.when(archived_stream, F.struct(F.col("archived_flag").alias("archived_flag"),
+                                         F.lit(None).cast("bigint").alias("user_id"))),
+    )
+    candidates = rows.select(
+        "owner_id", "email", "first_name", "last_name", "created_at", "updated_at",
+        "user_id_incl_inactive", "extracted_at", F.explode(candidate).alias("c"),
+    ).where(F.col("c").isNotNull()).select(
+        "owner_id", "email", "first_name", "last_name", F.col("c.archived_flag").alias("archived_flag"),
+        "created_at", "updated_at", F.col("c.user_id").alias("user_id"), "user_id_incl_inactive", "extracted_at",
+    )
+    return _pick_current_owner(candidates)
+
+
+def _pick_current_owner(candidates: DataFrame) -> DataFrame:
+    latest = latest_version(candidates, "owner_id", "updated_at", prefer=[F.col("archived_flag")])
     return latest.select(
         "owner_id", "email", "first_name", "last_name",
         F.coalesce("archived_flag", F.lit(False)).alias("is_archived"),

@@ -333,6 +333,14 @@ def _owner_cols(with_user_id: bool):
     return cols
 
 
+def owner_rows(raw: RawTables | DataFrame) -> DataFrame:
+    """Both owner streams typed in one scan, keeping the stream and the payload's flag."""
+    parsed = _rows(raw, "raw_owners").select(
+        "stream", parse_payload(F.col("payload"), P.OWNER).alias("j"), "extracted_at")
+    parsed = parsed.where(F.col("stream").isin("owners", "owners_archived"))
+    return parsed.select("stream", *_owner_cols(True))
+
+
 def stage_owners(raw: RawTables) -> DataFrame:
     return _parsed(_rows(raw, "raw_owners", "owners"), P.OWNER).select(*_owner_cols(True))
 
