@@ -2,41 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.session import shared_dir
+from crmpulse.operators.components import connected_components
 
 
-def contact_identity_groups(stage_contacts: DataFrame, max_rounds: int = 100) -> DataFrame:
+def contact_identity_groups(stage_contacts: DataFrame) -> DataFrame:
     """Group contacts transitively linked by sharing a lower-cased email in any version.
 
-    Minimum-label propagation on the contact-email graph: each round an
-    address takes the smallest label of its contacts and each contact the
-    smallest label of its addresses.  Labels only decrease, so the loop stops
-    when a round changes nothing; the number of rounds is bounded by the
-    graph's diameter, not its size.  Each round's labels are checkpointed to
-    the shared checkpoint folder, which keeps lineage short and makes a lost
-    executor recompute one round at most.  A widely shared address is one
-    group key, reduced by partial aggregation before any shuffle.
+    Every contact is linked to the smallest contact of each of its addresses,
+    so a widely shared address gives one link per contact, never all pairs.
+    The links' connected components are the groups, through any number of
+    steps.  Sizes come from an aggregation that is partly done before its
+    shuffle, so no group is held in one task.
     """
-    spark = stage_contacts.sparkSession
-    shared_dir(spark)
-    nodes = stage_contacts.where(F.col("contact_id").isNotNull()).select("contact_id").distinct()
-    edges = stage_contacts.where(F.col("contact_id").isNotNull() & F.col("email").isNotNull()).select(
-        "contact_id", F.lower("email").alias("email_key")).distinct().checkpoint(eager=True)
-    labels = nodes.select("contact_id", F.col("contact_id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        email_label = edges.join(labels, "contact_id").groupBy("email_key").agg(F.min("label").alias("label"))
-        offered = edges.join(email_label, "email_key").groupBy("contact_id").agg(F.min("label").alias("offer"))
-        updated = labels.join(offered, "contact_id", "left").select(
-            "contact_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("_moved"),
-        ).checkpoint(eager=True)
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            break
-    size = Window.partitionBy("group_id")
-    return labels.select("contact_id", F.col("label").alias("group_id")).withColumn(
-        "group_size", F.count(F.lit(1)).over(size))
+    known = stage_contacts.where(F.col("contact_id").isNotNull())
+    nodes = known.select("contact_id").distinct()
+    emails = known.where(F.col("email").isNotNull()).select("contact_id", F.lower("email").alias("email_key")).distinct()
+    first = emails.groupBy("email_key").agg(F.min("contact_id").alias("first_id"))
+    groups = connected_components(emails.join(first, "email_key").select("contact_id", "first_id"))
+    labels = nodes.join(groups, nodes["contact_id"] == groups["node"], "left").select(
+        "contact_id", F.coalesce("component", "contact_id").alias("group_id"))
+    sizes = labels.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return labels.join(sizes, "group_id").select("contact_id", "group_id", "group_size")

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import os
-import tempfile
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -27,19 +26,16 @@ def resolve_as_of(as_of: datetime | str | None) -> datetime:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints and written tables.
+    """The folder shared by driver and executors, for checkpoints and written tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local test session, a fresh folder is made
-    and registered.
+    It is the one named by ``spark.checkpoint.dir``, or set on the context.
+    Without either, jobs that write intermediate tables can't run safely on a
+    cluster, so this raises an error.
     """
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
-        found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        found = tempfile.mkdtemp(prefix="crmpulse-")
-        spark.sparkContext.setCheckpointDir(found)
-        spark.conf.set("spark.checkpoint.dir", found)
+        raise RuntimeError("This job writes intermediate tables: set spark.checkpoint.dir to a folder "
+                           "that the driver and all executors share.")
     return found.rstrip("/")
 
 
@@ -51,3 +47,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+class WorkTables:
+    """Intermediate tables of one run of one job, written to the shared folder.
+
+    A table read back has the size of its files for the optimizer to plan
+    with, where a checkpoint keeps an estimate that grows with every join
+    behind it.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder, self.count = spark, new_work_dir(spark, purpose), 0
+
+    def write(self, table: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
+        """Write a table and read it back; then delete the earlier one of this run that it ``replaces``."""
+        self.count += 1
+        path = f"{self.folder}/{self.count}"
+        table.write.parquet(path)
+        if replaces is not None:
+            self.delete(replaces)
+        out = self.spark.read.schema(table.schema).parquet(path)
+        out.work_path = path
+        return out
+
+    def delete(self, table: DataFrame) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(table.work_path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)

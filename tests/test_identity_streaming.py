@@ -10,6 +10,7 @@ from conftest import raw_frame
 from crmpulse.plans.catalog import Catalog
 from crmpulse.operators.versions import latest_version
 from crmpulse.plans.identity import contact_identity_groups
+from crmpulse.session import WorkTables
 from crmpulse.streaming.current_state import contacts_current_stream
 
 
@@ -47,6 +48,18 @@ def test_identity_groups_match_union_find(spark):
     assert got[3] == (1, 3) and got[9] == (6, 4) and got[4] == (4, 1)
 
 
+def test_long_chain_and_widely_shared_address_form_whole_groups(spark, monkeypatch):
+    chain = [(i, f"chain{j}@x.test") for i in range(300) for j in (i, i + 1)]
+    hub = [(i, "office@x.test") for i in range(1000, 4000)]
+    df = spark.createDataFrame(chain[::-1] + hub, "contact_id long, email string")
+    rounds = []
+    write = WorkTables.write
+    monkeypatch.setattr(WorkTables, "write", lambda *args, **kwargs: rounds.append(1) or write(*args, **kwargs))
+    got = contact_identity_groups(df).groupBy("group_id", "group_size").count().collect()
+    assert sorted(map(tuple, got)) == [(0, 300, 300), (1000, 3000, 3000)]
+    assert len(rounds) < 25
+
+
 def _contact(cid, updated, stage):
     return {"id": str(cid), "updatedAt": updated, "properties": {"lifecyclestage": stage, "email": f"c{cid}@x.test"}}
 
