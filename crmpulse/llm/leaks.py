@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crmpulse.llm.words import by_batch, hash_words, runs_of, shingle_hashes
@@ -146,12 +146,15 @@ def item_indexes(benchmark: DataFrame, shingle_words: int) -> Iterator[Broadcast
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
     """The documents that hold no benchmark passage, with all their columns; null texts hold none."""
-    for shared in item_indexes(benchmark, shingle_words):
+    def clean(shared: Broadcast) -> Column:
         @F.pandas_udf("boolean")
-        def clean(texts: pd.Series, shared=shared) -> pd.Series:
+        def judged(texts: pd.Series) -> pd.Series:
             return pd.Series([not shared.value.search(t, least) for t in texts], dtype="bool")
 
-        docs = docs.where(clean("text"))
+        return judged("text")
+
+    for shared in item_indexes(benchmark, shingle_words):
+        docs = docs.where(clean(shared))
     return docs
 
 
