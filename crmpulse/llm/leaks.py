@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.llm.words import by_batch, hash_words, runs_of, shingle_hashes
+from crmpulse.llm.words import by_batch, contained, hash_words, runs_of, shingle_hashes
 
 BLOCKS, BLOCK_RADIUS = 4, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
@@ -74,7 +74,7 @@ class ItemIndex:
         self.lengths = {n: [i for i, s in enumerate(self.shingles) if len(s) == n] for n in {len(s) for s in self.shingles}}
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), max(0, len(self.known) - 1))
+        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
         return np.where(self.known[at] == shingles, self.weights[at], 1.0)
 
     def fingerprints(self, shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -102,7 +102,7 @@ class ItemIndex:
                 continue
             shingles = shingle_hashes(hashes, size)
             hits = np.flatnonzero(self.screen[shingles >> np.uint64(44)])
-            hits = hits[np.isin(shingles[hits], self.known)]
+            hits = hits[contained(shingles[hits], self.known)]
             if not len(hits):
                 continue
             for length, items in self.lengths.items():

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from crmpulse.llm.leaks import plain_words
-from crmpulse.llm.words import by_batch, hash_words, shingle_hashes
+from crmpulse.llm.words import by_batch, contained, hash_words, shingle_hashes
 
 #: Notices as their licences' publishers word them.
 TEMPLATES = {
@@ -79,7 +79,7 @@ class LicenceMatcher:
         hashes = hash_words([w for line in lines for w in line])
         if len(hashes) < 2:
             return []
-        known = np.concatenate(([0], np.cumsum(np.isin(shingle_hashes(hashes, 2), self.known))))
+        known = np.concatenate(([0], np.cumsum(contained(shingle_hashes(hashes, 2), self.known))))
         if not known[-1]:
             return []
         segments = {(i, i + 1) for i, words in enumerate(lines) if words} | {(0, len(lines))}
