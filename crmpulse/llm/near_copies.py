@@ -21,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.llm.words import by_batch, hash_words, shingle_hashes, words_of
+from crmpulse.llm.marks import may_be_among
+from crmpulse.llm.words import by_batch, distinct, hash_words, shingle_hashes, words_of
 from crmpulse.operators.components import connected_components
 from crmpulse.session import WorkTables
 
@@ -41,7 +42,7 @@ FACTORS = np.random.Generator(np.random.PCG64(20240229)).integers(1, 1 << 63, TR
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
     """Sorted distinct shingle hashes of a text after lower-casing A-Z."""
-    return np.unique(shingle_hashes(hash_words([w.lower() for w in words_of(text)]), size))
+    return distinct(shingle_hashes(hash_words([w.lower() for w in words_of(text)]), size))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -148,7 +149,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
     classes = profiles.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
     pairs = work.write(_candidates(classes, percent / 100))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = work.write(docs.join(involved, "doc_id"))
+    texts = work.write(docs.where(may_be_among("doc_id", involved)).join(involved, "doc_id"))
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         both = (chosen.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -177,3 +178,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
     return (profiles.select("doc_id", "n_shingles", "class_key").join(members, "class_key", "left")
             .select("doc_id", "n_shingles", F.coalesce("group_id", "doc_id").alias("component_id"))
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def without_near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The first document of every group, and all documents without near copies, with all their columns."""
+    groups = near_copy_groups(docs, shingle_words, percent)
+    dropped = WorkTables(docs.sparkSession, "dropped-copies").write(groups.where("NOT kept").select("doc_id"))
+    flagged = docs.withColumn("_flagged", may_be_among("doc_id", dropped))
+    # Only documents that may have to go take part in the join.
+    stay = flagged.where("NOT _flagged").unionByName(flagged.where("_flagged").join(dropped, "doc_id", "left_anti"))
+    return stay.select(*docs.columns)

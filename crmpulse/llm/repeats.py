@@ -23,13 +23,12 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.llm.words import STEP, by_batch, hash_words, hex_sha256, runs_of, shingle_hashes, words_of
+from crmpulse.llm.marks import mark_table, marked
+from crmpulse.llm.words import STEP, by_batch, contained, hash_words, hex_sha256, runs_of, shingle_hashes, words_of
 from crmpulse.session import WorkTables
 
 #: Words in the groups whose smallest hash is a window's minimiser.
 GROUP = 8
-#: Bits of the table that marks repeated minimisers: its size never grows, more marks only let more windows travel.
-MARK_BITS = 26
 #: A minimiser is common if it holds more than this share of all; there can't be more than its inverse.
 COMMON_SHARE = 1e-4
 #: Packed words that a bucket task handles at a time, at least one minimiser's.
@@ -83,10 +82,9 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, marks: np.ndarray, c
                 continue
             groups = shingle_hashes(hash_words(words), GROUP)
             key = sliding_min(groups, window - GROUP + 1)
-            slot = key >> np.uint64(64 - MARK_BITS)
-            go = (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            if len(common) and (shared := np.isin(key, common)).any():
-                rare = np.where(np.isin(groups, common), groups | np.uint64(1 << 63), groups >> np.uint64(1))
+            go = marked(key, marks)
+            if len(common) and (shared := contained(key, common)).any():
+                rare = np.where(contained(groups, common), groups | np.uint64(1 << 63), groups >> np.uint64(1))
                 key = np.where(shared, sliding_min(rare, window - GROUP + 1), key)
             starts = np.flatnonzero(np.diff(key, prepend=~key[:1]) != 0)
             for a, b, k, sent in zip(starts.tolist(), [*starts[1:].tolist(), len(key)], key[starts].view(np.int64).tolist(), go[starts].tolist()):
@@ -198,12 +196,7 @@ def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
         .groupBy("key").agg(F.sum("n").alias("n")).where("n > 1"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = np.sort(np.array([r.key for r in counts.where(F.col("n") > max(1000, total * COMMON_SHARE)).select("key").collect()], np.int64).view(np.uint64))
-    slot = F.shiftrightunsigned("key", 64 - MARK_BITS)
-    marked = (counts.groupBy(F.shiftright(slot, 6).cast("int").alias("at"))
-              .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned(key, {64 - MARK_BITS}) & 63 as int)))").alias("bits")).toArrow())
-    marks = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    marks[marked.column("at").to_numpy()] = marked.column("bits").to_numpy()
-    shared = spark.sparkContext.broadcast((marks.view(np.uint8), common))
+    shared = spark.sparkContext.broadcast((mark_table(counts), common))
     packed_schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("size", pa.int32()), ("words", pa.binary()), ("known", pa.bool_())])
     packed = docs.mapInArrow(lambda b: by_batch(_packed(b, window, *shared.value), packed_schema),
                              "key bigint, doc_id bigint, first int, size int, words binary, known boolean")

@@ -2,7 +2,7 @@
 
 import random
 
-from crmpulse.llm.near_copies import near_copy_groups
+from crmpulse.llm.near_copies import near_copy_groups, without_near_copies
 
 
 def brute_force(docs, size, percent):
@@ -40,6 +40,9 @@ def test_matches_brute_force_on_copies_and_odd_texts(spark):
     df = spark.createDataFrame([(i, t, "clash") for i, t in docs], "doc_id long, text string, sketch string").repartition(4)
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_copy_groups(df).collect()}
     assert got == brute_force(docs, 2, 80)
+    left = without_near_copies(df, 5, 80)
+    assert left.columns == df.columns
+    assert {r.doc_id for r in left.collect()} == {i for i, (_, _, kept) in brute_force(docs, 5, 80).items() if kept}
 
 
 def test_empty_table_gives_no_rows(spark):
