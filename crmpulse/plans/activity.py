@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from crmpulse.operators.versions import latest_by
 TYPE_COUNT = {"CALL": "calls_count", "EMAIL": "emails_count", "TASK": "tasks_count",
               "MEETING": "meetings_count", "NOTE": "notes_count"}
 ACTIVE_WINDOW_DAYS = 30
-RANKING_FLOOR = datetime(2023, 1, 1)
+RANKING_FLOOR = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
 
 def _type_counts(type_col: str = "engagement_type", names: dict[str, str] = TYPE_COUNT):

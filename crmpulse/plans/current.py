@@ -128,12 +128,12 @@ def deal_status(is_won, is_lost, is_closed):
 def current_deals(stage_deals: DataFrame, deal_stages: DataFrame, owners: DataFrame | None) -> DataFrame:
     """Latest deal version with its stage (every landed copy of the pipeline) and owner."""
     latest = latest_version(stage_deals, "deal_id", "updated_at_raw")
-    stages = F.broadcast(deal_stages.select(
+    stages = deal_stages.select(
         F.col("pipeline_id").alias("_pipeline"), F.col("stage_id").alias("_stage"),
         "pipeline_label", "stage_label", "is_closed_stage",
         F.col("display_order").alias("stage_display_order"),
         F.col("stage_probability").alias("pipeline_stage_probability"),
-    ))
+    )
     staged = latest.join(
         stages,
         (latest["pipeline_id"] == stages["_pipeline"]) & (latest["deal_stage_id"] == stages["_stage"]),
@@ -307,11 +307,11 @@ def current_tickets(stage_tickets: DataFrame, ticket_stages: DataFrame, note_tic
         typed("pipeline_id", "bigint").alias("_pipeline_num"),
         typed("pipeline_stage_id", "bigint").alias("_stage_num"),
     )
-    stages = F.broadcast(ticket_stages.select(
+    stages = ticket_stages.select(
         typed("pipeline_id", "bigint").alias("_p"), typed("stage_id", "bigint").alias("_s"),
         "pipeline_label", "stage_label", "ticket_state", "is_closed_stage",
         F.col("display_order").alias("stage_display_order"),
-    ))
+    )
     # Aggregate the note bridge before joining: one row per ticket.
     notes = note_tickets.groupBy(F.col("ticket_id").alias("_t")).agg(F.count(F.lit(1)).alias("_notes"))
     staged = latest.join(stages, (latest["_pipeline_num"] == stages["_p"]) & (latest["_stage_num"] == stages["_s"]),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from crmpulse.session import WorkTables
 from crmpulse.sources import payloads as P
 from crmpulse.sources.raw import RAW_TABLES, STREAMED_TABLES, RawTables
 
@@ -53,11 +54,16 @@ def key_checks(get: Callable[[str], DataFrame], failures_dir: str | None = None)
     table ``<failures_dir>/<table>__<column>__<check>``.
     """
     reports = []
-    inputs: dict[str, DataFrame] = {}
-    for table, _, _ in KEY_CHECKS:
-        if table not in inputs:
-            # Several checks read each table; keep it for the run (spilling to disk when large).
-            inputs[table] = get(table).persist(StorageLevel.MEMORY_AND_DISK)
+    columns: dict[str, list[str]] = {}
+    for table, column, _ in KEY_CHECKS:
+        if column not in columns.setdefault(table, []):
+            columns[table].append(column)
+    inputs, work = {}, None
+    for table, names in columns.items():
+        # Several checks read each table: its key columns, and nothing else, are written once.
+        keys = get(table).select(*names)
+        work = work or WorkTables(keys.sparkSession, "checked-keys")
+        inputs[table] = work.write(keys)
     for table, column, check in KEY_CHECKS:
         failing = failing_rows(inputs[table], column, check)
         if failures_dir:
@@ -74,7 +80,7 @@ def key_checks(get: Callable[[str], DataFrame], failures_dir: str | None = None)
         # Side tables are written; the report reads them, so the inputs can go.
         out = _materialize(out, f"{failures_dir}/_report")
         for df in inputs.values():
-            df.unpersist()
+            work.delete(df)
     return out
 
 
@@ -196,7 +202,7 @@ def _bad_value(j: Column, table: str, stream: str | None) -> Column:
     if table == "raw_pipelines":
         checks.append(F.exists(j["stages"], lambda s: _fails_cast(s["displayOrder"], "int")
                                | _fails_cast(s["metadata"]["isClosed"], "boolean")
-                               | _fails_cast(s["metadata"]["probability"], "double")))
+                               | (F.lit(stream == "deal_pipelines") & _fails_cast(s["metadata"]["probability"], "double"))))
     out = F.lit(False)
     for c in checks:
         out = out | F.coalesce(c, F.lit(False))
@@ -208,12 +214,16 @@ def classify_raw(raw_rows: DataFrame, table: str) -> DataFrame:
 
     Reasons, in order: ``bad_payload`` (not one JSON object), ``missing_id``
     (no non-blank record id), ``bad_value`` (a typed field holds non-blank
-    text its strict cast rejects).
+    text its strict cast rejects, or a field has another shape than staging
+    reads, such as text in place of an array).
     """
     id_key = P.RECORD_ID.get(table, "id")
-    j = F.from_json(F.col("payload"), P.PAYLOAD_SCHEMAS[table])
+    schema = T.StructType([*P.PAYLOAD_SCHEMAS[table].fields, T.StructField("_unreadable", T.StringType())])
+    j = F.from_json(F.col("payload"), schema, {"columnNameOfCorruptRecord": "_unreadable"})
     stream = F.col("stream") if table in STREAMED_TABLES else F.lit(None).cast("string")
-    readable = F.json_object_keys(F.col("payload")).isNotNull()
+    # json_object_keys reads the first object only; as the single element of an array, nothing can follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))) == 1
+    readable = F.json_object_keys(F.col("payload")).isNotNull() & F.coalesce(alone, F.lit(False))
     bad_value = F.lit(False)
     streams = sorted({s for (t, s) in TYPED_FIELDS if t == table}, key=lambda s: s or "")
     for s in streams:
@@ -221,7 +231,7 @@ def classify_raw(raw_rows: DataFrame, table: str) -> DataFrame:
         bad_value = F.when(stream == F.lit(s), cond).otherwise(bad_value) if s else cond
     reason = (F.when(~readable, F.lit("bad_payload"))
               .when(F.coalesce(F.nullif(j[id_key], F.lit("")), F.lit(None)).isNull(), F.lit("missing_id"))
-              .when(bad_value, F.lit("bad_value")))
+              .when(bad_value | j["_unreadable"].isNotNull(), F.lit("bad_value")))
     return raw_rows.withColumn("stream", stream).withColumn("reason", reason)
 
 
@@ -233,9 +243,10 @@ def raw_intake_check(spark: SparkSession, raw: RawTables, quarantine_dir: str |
     raw id and reason; with ``clean_dir`` the clean rows are passed on
     unchanged, one folder per raw table.
     """
-    reports = []
+    reports, work = [], WorkTables(spark, "intake")
     for table in tables:
-        tagged = classify_raw(raw.table(table), table)
+        # Payloads are parsed once; all outputs and counts read the tagged rows.
+        tagged = work.write(classify_raw(raw.table(table), table))
         if quarantine_dir:
             tagged.where(F.col("reason").isNotNull()).select(
                 F.lit(table).alias("table_name"), "raw_id", "reason", "stream", "extracted_at", "payload",

@@ -1,13 +1,13 @@
 """Batch refresh jobs: staging once, then every current-state, mart and KPI table.
 
-Outputs are written per run under ``<out_dir>/run=<run_id>/<layer>/<table>``.
+Outputs are written per numbered run under ``<out_dir>/run=<n>/<layer>/<table>``.
 A table counts as finished when Spark's commit marker (``_SUCCESS``) is
-present, so rerunning with the same ``run_id`` resumes after a stop without
-rebuilding finished tables, while a new ``run_id`` rebuilds everything into a
-fresh folder and replaces the published tables.  A table is published -- as a
-temporary view under its own name, and in the run's ``_PUBLISHED`` list --
-only after its write has committed.  Nothing is ever deleted: old runs stay
-until retention removes them.
+present, and a run when its ``_COMPLETE`` marker is.  An unfinished run is
+resumed without rebuilding finished tables; after a complete one, the next run
+rebuilds everything into a fresh folder.  ``published_table`` opens a table of
+the last complete run in any session; in the session of the run, each table is
+also a temporary view under its own name once its write has committed.
+Nothing is ever deleted: old runs stay until retention removes them.
 
 Every table after staging reads the typed staging written in the same run,
 and every downstream table reads its upstream tables back from storage, so
@@ -16,6 +16,7 @@ each JSON payload is parsed once and each shared table is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,36 @@ STORED_ALIASES = {
 }
 
 
-def default_run_id(as_of: datetime) -> str:
-    return as_of.strftime("%Y%m%dT%H%M%SZ")
+def run_to_write(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the last run if it is unfinished, to resume it, else of a new run.
+
+    Runs are numbered, so a rerun after a complete one always reads the raw
+    tables anew, whatever its parameters.
+    """
+    runs = run_numbers(spark, out_dir)
+    if runs and not _exists(spark, f"{out_dir}/run={runs[-1]}/_COMPLETE"):
+        return f"{out_dir}/run={runs[-1]}"
+    return f"{out_dir}/run={runs[-1] + 1 if runs else 1}"
+
+
+def run_numbers(spark: SparkSession, out_dir: str) -> list[int]:
+    if not _exists(spark, out_dir):
+        return []
+    path = spark._jvm.org.apache.hadoop.fs.Path(out_dir)
+    names = [s.getPath().getName() for s in path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)]
+    return sorted(int(n[4:]) for n in names if n.startswith("run=") and n[4:].isdigit())
+
+
+def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A table of the last complete run, by name, in any session."""
+    out_dir = out_dir.rstrip("/")
+    for run in reversed(run_numbers(spark, out_dir)):
+        run_dir = f"{out_dir}/run={run}"
+        if _exists(spark, f"{run_dir}/_COMPLETE"):
+            for layer in ("staging", *[layer for layer, _ in LAYERS]):
+                if _exists(spark, f"{run_dir}/{layer}/{name}/_SUCCESS"):
+                    return spark.read.parquet(f"{run_dir}/{layer}/{name}")
+    raise ValueError(f"no complete run in {out_dir} has a table {name}")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -56,15 +85,16 @@ def _append_line(spark: SparkSession, path: str, line: str) -> None:
     fs.create(jvm_path, True).close()
 
 
-def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` unless a committed copy exists; return the stored table."""
-    spark = df.sparkSession
+def write_table(spark: SparkSession, build: Callable[[], DataFrame], path: str, partition_by: str | None = None) -> DataFrame:
+    """Build and write a table unless a committed copy exists; return the stored one."""
     if not _exists(spark, f"{path}/_SUCCESS"):
-        writer = df.write.mode("overwrite")
+        writer = build().write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(path)
-    return spark.read.parquet(path)
+    # A partitioned table without rows has no file to take the schema from.
+    reader = spark.read.schema(build().schema) if partition_by else spark.read
+    return reader.parquet(path)
 
 
 def publish(spark: SparkSession, run_dir: str, name: str, stored: DataFrame) -> None:
@@ -93,58 +123,56 @@ def run_staging(spark: SparkSession, raw: RawTables, staged_dir: str, run_dir: s
     rows: dict[str, int] = {}
     # The largest export is parsed once into a stream-partitioned table; each
     # engagement staging table then reads only its own partition.
-    engagements = write_table(parsed_engagements(raw), f"{staged_dir}/_parsed_engagements", partition_by="stream")
+    engagements = write_table(spark, lambda: parsed_engagements(raw), f"{staged_dir}/_parsed_engagements", partition_by="stream")
     order = [n for n in STAGING if n in PARSED] + [n for n in STAGING if n in DERIVED]
     for name in order:
         source = engagements if name in ENGAGEMENT_TABLES else raw
-        df = build_staged(name, source, stored.get)
-        table = write_table(df, f"{staged_dir}/{name}")
+        table = write_table(spark, lambda: build_staged(name, source, stored.get), f"{staged_dir}/{name}")
         rows[name] = table.count()
         if run_dir:
             publish(spark, run_dir, name, table)
     return rows
 
 
-def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str, run_id: str | None = None) -> DataFrame:
+def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFrame:
     """Parse every raw table once into typed staging; report rows per staged table.
 
     Returns ``(table_name, row_count, source_rows)`` where ``source_rows`` is
     the number of landed rows of the raw table and stream the table reads.
     """
     use_utc(spark)
-    run_id = run_id or default_run_id(resolve_as_of(None))
-    run_dir = f"{out_dir.rstrip('/')}/run={run_id}"
-    raw = RawTables(spark, raw_dir)
+    run_dir = run_to_write(spark, out_dir.rstrip("/"))
+    raw = RawTables(spark, raw_dir, fixed=True)
     rows = run_staging(spark, raw, f"{run_dir}/staging", run_dir)
     sources = _source_rows(raw)
-    report = [(n, rows[n], sources[STAGING_SOURCES[n]]) for n in STAGING]
+    _append_line(spark, run_dir, "_COMPLETE")
+    report = [(n, rows[n], sources.get(STAGING_SOURCES[n], 0)) for n in STAGING]
     return spark.createDataFrame(report, "table_name string, row_count bigint, source_rows bigint")
 
 
-def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetime | str | None = None,
-                 run_id: str | None = None) -> DataFrame:
+def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetime | str | None = None) -> DataFrame:
     """Rebuild every staged, current-state, mart and KPI table from the raw exports.
 
     Runs the key checks on the written staging (failing rows go to
     ``checks/``, the check report to ``checks/report``) and returns one row
-    per table: ``(layer, table_name, row_count)``.
+    per table: ``(layer, table_name, row_count)``.  A run that was stopped is
+    resumed without building its finished tables again; after a complete run
+    a new one begins.  ``published_table`` opens the results in later sessions.
     """
     use_utc(spark)
     as_of = resolve_as_of(as_of)
-    run_id = run_id or default_run_id(as_of)
-    run_dir = f"{out_dir.rstrip('/')}/run={run_id}"
-    raw = RawTables(spark, raw_dir)
+    run_dir = run_to_write(spark, out_dir.rstrip("/"))
+    raw = RawTables(spark, raw_dir, fixed=True)
     staged_dir = f"{run_dir}/staging"
     report = [("staging", n, c) for n, c in run_staging(spark, raw, staged_dir, run_dir).items()]
 
     stored = StoredStaging(spark, staged_dir)
-    if not _exists(spark, f"{run_dir}/checks/report/_SUCCESS"):
-        write_table(key_checks(stored.get, f"{run_dir}/checks"), f"{run_dir}/checks/report")
+    write_table(spark, lambda: key_checks(stored.get, f"{run_dir}/checks"), f"{run_dir}/checks/report")
 
     catalog = Catalog(stored, as_of)
     for layer, names in LAYERS:
         for name in names:
-            table = write_table(catalog.table(name), f"{run_dir}/{layer}/{name}")
+            table = write_table(spark, lambda: catalog.table(name), f"{run_dir}/{layer}/{name}")
             catalog._memo[name] = table
             for alias in STORED_ALIASES.get(name, ()):
                 catalog._memo[alias] = table

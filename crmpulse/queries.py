@@ -350,22 +350,21 @@ def raw_intake_check(spark: SparkSession, raw_dir: str, out_dir: str | None = No
     return run_intake(spark, RawTables(spark, raw_dir), f"{out}/quarantine", f"{out}/clean")
 
 
-def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
-                    run_id: str | None = None) -> DataFrame:
+def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse every raw table once into typed staging tables and bridges; report rows per table."""
     from crmpulse.plans.refresh import staging_refresh as run_refresh
     from crmpulse.session import new_work_dir
 
-    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "staging"), run_id)
+    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "staging"))
 
 
 def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
-                 as_of: datetime | str | None = None, run_id: str | None = None) -> DataFrame:
+                 as_of: datetime | str | None = None) -> DataFrame:
     """Rebuild every staged, current-state, mart and KPI table in one run; report rows per table."""
     from crmpulse.plans.refresh import full_refresh as run_refresh
     from crmpulse.session import new_work_dir
 
-    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "refresh"), as_of, run_id)
+    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "refresh"), as_of)
 
 
 def contacts_current_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:

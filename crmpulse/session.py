@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Calendar buckets are UTC months and years; pin the session zone."""
+    """Calendar buckets are UTC months and years, and casts must fail on bad text; pin both settings."""
+    if spark.conf.get("spark.sql.ansi.enabled") != "true":
+        spark.conf.set("spark.sql.ansi.enabled", "true")
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -49,17 +49,24 @@ class RawTables:
     """Reads the landed raw tables under one base location.
 
     ``base`` may be any Hadoop-compatible path (local folder, object store).
-    Each table is stored as ``<base>/<table>.parquet``.
+    Each table is stored as ``<base>/<table>.parquet``.  With ``fixed``, the
+    files of all tables are listed once, now: whatever lands later is left out
+    of every read.
     """
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str, fixed: bool = False):
         self.spark = spark
         self.base = base.rstrip("/")
+        self.listed: dict[str, DataFrame] = {}
+        if fixed:
+            self.listed = {t: self.table(t) for t in RAW_TABLES}
 
     def path(self, table: str) -> str:
         return f"{self.base}/{table}.parquet"
 
     def table(self, table: str) -> DataFrame:
+        if table in self.listed:
+            return self.listed[table]
         return self.spark.read.schema(envelope_schema(table)).parquet(self.path(table))
 
     def read_stream(self, table: str, max_files_per_trigger: int | None = None) -> DataFrame:

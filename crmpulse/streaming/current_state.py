@@ -17,6 +17,8 @@ format's MERGE (not bundled here) would replace this whole-table rewrite.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,13 +53,19 @@ def latest_version_dir(spark: SparkSession, table_dir: str, before: int | None =
     return f"{table_dir}/v={versions[-1]}" if versions else None
 
 
+def on_equal_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A left semi or anti join in which NULL keys equal each other."""
+    right = right.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return left.join(right, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
+
+
 def upsert_batches(table_dir: str, keys: Sequence[str], schema_ddl: str) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function that merges changed rows into a versioned table."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_dir = latest_version_dir(spark, table_dir, before=batch_id)
         prev = spark.read.parquet(prev_dir) if prev_dir else spark.createDataFrame([], schema_ddl)
-        kept = prev.join(batch.select(*keys), list(keys), "left_anti")
+        kept = on_equal_keys(prev, batch, keys, "left_anti")
         kept.unionByName(batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
     return merge
 

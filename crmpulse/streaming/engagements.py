@@ -10,7 +10,7 @@ from crmpulse.plans import staging
 from crmpulse.plans.current import engagement_versions_parsed
 from crmpulse.session import new_work_dir, use_utc
 from crmpulse.sources.raw import RawTables
-from crmpulse.streaming.current_state import best_version_agg, latest_version_dir
+from crmpulse.streaming.current_state import best_version_agg, latest_version_dir, on_equal_keys
 
 TYPE_COLUMNS = {"CALL": "calls_count", "EMAIL": "emails_count", "TASK": "tasks_created_count",
                 "MEETING": "meetings_count", "NOTE": "notes_count"}
@@ -35,14 +35,14 @@ def _apply_month_moves(keys_dir: str, counts_dir: str):
                        else spark.createDataFrame([], COUNT_DDL))
         ids = ["engagement_type", "engagement_id"]
         changed = batch.select(*ids, "month_start")
-        retracted = prev_keys.join(changed.select(*ids), ids, "left_semi").select(
+        retracted = on_equal_keys(prev_keys, changed, ids, "left_semi").select(
             "month_start", "engagement_type", F.lit(-1).cast("bigint").alias("n"))
         added = changed.select("month_start", "engagement_type", F.lit(1).cast("bigint").alias("n"))
         counts = (prev_counts.unionByName(retracted).unionByName(added)
                   .where(F.col("month_start").isNotNull())
                   .groupBy("month_start", "engagement_type").agg(F.sum("n").cast("bigint").alias("n"))
                   .where(F.col("n") != 0))
-        keys = prev_keys.join(changed.select(*ids), ids, "left_anti").unionByName(changed)
+        keys = on_equal_keys(prev_keys, changed, ids, "left_anti").unionByName(changed)
         counts.write.mode("overwrite").parquet(f"{counts_dir}/v={batch_id}")
         keys.write.mode("overwrite").parquet(f"{keys_dir}/v={batch_id}")
     return apply

@@ -1,12 +1,16 @@
 """The full refresh publishes exactly what the individual queries return, and resumes."""
 
+import os
 import tempfile
 
 import pytest
 
 from crmpulse.plans.catalog import Catalog
-from crmpulse.plans.refresh import full_refresh
+from crmpulse.plans import refresh
+from crmpulse.plans.refresh import full_refresh, published_table, staging_refresh
+from crmpulse.sources.raw import RAW_TABLES, envelope_schema
 
+from conftest import raw_frame
 from test_oracles import _rows
 
 AS_OF = "2025-06-15T12:00:00Z"
@@ -38,7 +42,25 @@ def test_published_tables_equal_direct_queries(spark, sf_small, refreshed):
         assert _rows(stored.select(*fresh.columns).collect()) == _rows(fresh.collect()), r.table_name
 
 
-def test_rerun_with_same_run_id_resumes(spark, sf_small, refreshed):
+def test_stopped_run_resumes_without_building_finished_tables(spark, sf_small, refreshed, monkeypatch):
     out, report = refreshed
+    os.remove(f"{out}/run=1/_COMPLETE")
+
+    def built(*args):
+        raise AssertionError("a finished table was built again")
+
+    monkeypatch.setattr(refresh, "build_staged", built)
+    monkeypatch.setattr(Catalog, "table", built)
     again = full_refresh(spark, sf_small, out, as_of=AS_OF).collect()
-    assert sorted(again) == sorted(report)
+    assert sorted(again) == sorted(report) and os.listdir(out) == ["run=1"]
+
+
+def test_rerun_after_a_complete_run_reads_new_rows_and_other_sessions_see_them(spark):
+    raw, out = tempfile.mkdtemp(prefix="raw-"), tempfile.mkdtemp(prefix="staged-")
+    for table in RAW_TABLES:
+        spark.createDataFrame([], envelope_schema(table)).write.parquet(f"{raw}/{table}.parquet")
+    for expected in (1, 2):
+        raw_frame(spark, "raw_contacts", [(expected, "2024-01-01T00:00:00Z", {"id": str(expected)})]).write.mode("append").parquet(f"{raw}/raw_contacts.parquet")
+        rows = {r.table_name: (r.row_count, r.source_rows) for r in staging_refresh(spark, raw, out).collect()}
+        assert rows["stage_contacts"] == (expected, expected)
+        assert published_table(spark.newSession(), out, "stage_contacts").count() == expected
