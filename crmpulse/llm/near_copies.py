@@ -149,7 +149,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
     classes = profiles.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
     pairs = work.write(_candidates(classes, percent / 100))
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = work.write(docs.where(may_be_among("doc_id", involved)).join(involved, "doc_id"))
+    # A few texts more than needed cost less than a shuffle of all that are.
+    texts = work.write(docs.where(may_be_among("doc_id", involved)))
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         both = (chosen.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
