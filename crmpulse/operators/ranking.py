@@ -46,3 +46,23 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str,
         out, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
     return numbered.drop("_part", "_offset")
+
+
+def group_medians(df: DataFrame, keys: Sequence[str], value: str, count_as: str, median_as: str) -> DataFrame:
+    """Rows and exact median of ``value`` per group; the mean of the middle two where their number is even.
+
+    NULL values are counted but don't take part in the median.  One
+    distributed sort finds the middle rows, so no group is held in one task.
+    """
+    keys = list(keys)
+    sortable = df.select(*keys, F.col(value).cast("double").alias("_value"))
+    ranked = global_row_number(sortable, [*[F.col(k).asc() for k in keys], F.col("_value").asc_nulls_last()], "_place")
+    groups = ranked.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias(count_as), F.count("_value").alias("_valued"), F.min("_place").alias("_first"))
+    same = F.lit(True)
+    for k in keys:
+        same = same & ranked[k].eqNullSafe(groups[f"_{k}"])
+    # Twice the distance from the middle is at most one for the middle row or rows.
+    middle = F.abs(2 * (F.col("_place") - F.col("_first")) - F.col("_valued") + 1) <= 1
+    return ranked.join(groups, same).groupBy(*keys).agg(
+        F.max(count_as).alias(count_as), F.avg(F.when(middle, F.col("_value"))).alias(median_as))

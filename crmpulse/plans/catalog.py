@@ -17,7 +17,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpulse.plans import activity, current, marketing, sales, support
+from crmpulse.plans import activity, current, journeys, marketing, revenue, sales, support
 from crmpulse.plans.staging import (
     RAW_BRIDGES, STAGING, bridge_from_raw, build_staged, owner_rows, parsed_engagements,
 )
@@ -271,6 +271,30 @@ class Catalog:
     def _build_monthly_goal_targets(self):
         return sales.monthly_goal_targets(self._s("stage_goals"))
 
+    def _build_company_revenue_rollup(self):
+        return revenue.company_revenue_rollup(self._s("stage_companies"), self._s("stage_deals"), self["contact_rows"])
+
+    def _build_revenue_by_source(self):
+        return revenue.revenue_by_source(self._s("stage_deals"), self["contact_rows"])
+
+    def _build_revenue_forecast_monthly(self):
+        return revenue.revenue_forecast_monthly(self._s("stage_deals"), self.as_of)
+
+    # ---------------------------------------------------------- journeys
+
+    def _build_contact_timeline(self):
+        return journeys.contact_timeline(self["contact_rows"], self["engagement_links"], self._s("stage_tickets"),
+                                         self._s("stage_ticket_contacts"), self["current_form_submissions"])
+
+    def _build_deal_stage_durations(self):
+        return journeys.deal_stage_durations(self._s("stage_deals"), self._s("stage_deal_stages"), self.as_of)
+
+    def _build_owner_response_time(self):
+        return journeys.owner_response_time(self["current_contacts"], self["engagement_links"], self.as_of)
+
+    def _build_ticket_backlog_daily(self):
+        return journeys.ticket_backlog_daily(self._s("stage_tickets"), self._s("stage_ticket_stages"), self.as_of)
+
     # ---------------------------------------------------------- support
 
     def _build_contact_ticket_rollup(self):

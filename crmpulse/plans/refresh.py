@@ -16,12 +16,12 @@ each JSON payload is parsed once and each shared table is computed once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpulse.plans.catalog import CURRENT_TABLES, KPI_TABLES, MART_TABLES, Catalog, StoredStaging
+from crmpulse.plans.catalog import CURRENT_TABLES, KPI_TABLES, MART_TABLES, Catalog, ParsedStaging, StoredStaging
 from crmpulse.plans.quality import key_checks
 from crmpulse.plans.staging import (
     DERIVED, ENGAGEMENT_TABLES, PARSED, STAGING, STAGING_SOURCES, build_staged, parsed_engagements,
@@ -180,3 +180,47 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetim
             report.append((layer, name, table.count()))
     _append_line(spark, run_dir, "_COMPLETE")
     return spark.createDataFrame(report, "layer string, table_name string, row_count bigint")
+
+
+#: Tables that are rebuilt unless others are named.
+USUAL_TABLES = (
+    "stage_contacts", "stage_companies", "stage_deals", "current_owners", "current_contacts", "current_deals",
+    "current_engagements", "marketing_leads", "sales_deals", "goals_vs_actual", "cs_tickets", "cs_clients",
+)
+
+
+def stored_versions(spark: SparkSession, out_dir: str, name: str) -> list[int]:
+    """Numbers of a table's stored versions, complete or not."""
+    return run_numbers(spark, f"{out_dir.rstrip('/')}/{name}")
+
+
+def stored_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """The last complete version of a table that ``table_refresh`` stored, in any session."""
+    folder = f"{out_dir.rstrip('/')}/{name}"
+    for version in reversed(stored_versions(spark, out_dir, name)):
+        if _exists(spark, f"{folder}/run={version}/_SUCCESS"):
+            return spark.read.parquet(f"{folder}/run={version}")
+    raise ValueError(f"{out_dir} has no complete table {name}")
+
+
+def table_refresh(spark: SparkSession, raw_dir: str, out_dir: str, table_names: Iterable[str] = USUAL_TABLES,
+                  as_of: datetime | str | None = None) -> DataFrame:
+    """Rebuild the named tables from the raw exports as they are now; report rows per table.
+
+    Each is written as a new version beside the old one, which readers see
+    until the new one is complete.  Named tables that others build on are read
+    back instead of computed again.  An unknown name raises before any write.
+    """
+    published = [*STAGING, *[name for _, names in LAYERS for name in names]]
+    wanted = set(table_names)
+    if unknown := wanted - set(published):
+        raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
+    use_utc(spark)
+    catalog = Catalog(ParsedStaging(RawTables(spark, raw_dir, fixed=True)), as_of)
+    report = []
+    for name in [n for n in published if n in wanted]:
+        version = max(stored_versions(spark, out_dir, name), default=0) + 1
+        table = write_table(spark, lambda: catalog.table(name), f"{out_dir.rstrip('/')}/{name}/run={version}")
+        (catalog.staging if name in STAGING else catalog)._memo[name] = table
+        report.append((name, table.count()))
+    return spark.createDataFrame(report, "table_name string, row_count bigint")

@@ -319,6 +319,30 @@ def form_reach_approx(spark: SparkSession, raw_dir: str, as_of: datetime | str |
     """Approximate distinct submitting emails per form and page, for very large submission sets."""
     return _table(spark, raw_dir, "form_reach_approx", as_of)
 
+def company_revenue_rollup(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Per company: won revenue, open pipeline and number of contacts."""
+    return _table(spark, raw_dir, "company_revenue_rollup", as_of)
+
+def revenue_by_source(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Won revenue split among the buying companies' contacts and summed by their marketing source."""
+    return _table(spark, raw_dir, "revenue_by_source", as_of)
+
+def revenue_forecast_monthly(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Expected won revenue of the coming months, from open deals and past new business."""
+    return _table(spark, raw_dir, "revenue_forecast_monthly", as_of)
+
+def contact_timeline(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Everything that happened with each contact in time order: lifecycle, engagements, tickets, forms."""
+    return _table(spark, raw_dir, "contact_timeline", as_of)
+
+def owner_response_time(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Per owner and month: median hours from a contact becoming a lead to its owner's first engagement."""
+    return _table(spark, raw_dir, "owner_response_time", as_of)
+
+def ticket_backlog_daily(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Open tickets at the end of every day, per pipeline stage they were in."""
+    return _table(spark, raw_dir, "ticket_backlog_daily", as_of)
+
 
 # ------------------------------------------------------------ jobs with outputs
 
@@ -367,6 +391,44 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
     return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "refresh"), as_of)
 
 
+def table_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None, table_names: list[str] | None = None,
+                  as_of: datetime | str | None = None) -> DataFrame:
+    """Rebuild only the named tables and store them for later sessions; report rows per table."""
+    from crmpulse.plans.refresh import USUAL_TABLES
+    from crmpulse.plans.refresh import table_refresh as run_refresh
+    from crmpulse.session import new_work_dir
+
+    names = USUAL_TABLES if table_names is None else table_names
+    return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "tables"), names, as_of)
+
+
+def deal_stage_durations(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None,
+                         out_dir: str | None = None) -> DataFrame:
+    """Days every deal spent in each pipeline stage; writes a summary per stage under ``<out_dir>/summary``."""
+    from crmpulse.plans.journeys import stage_duration_summary
+    from crmpulse.session import new_work_dir
+
+    out = out_dir or new_work_dir(spark, "deal-stages")
+    _table(spark, raw_dir, "deal_stage_durations", as_of).write.mode("overwrite").parquet(f"{out}/durations")
+    durations = spark.read.parquet(f"{out}/durations")
+    stage_duration_summary(durations).write.mode("overwrite").parquet(f"{out}/summary")
+    return durations
+
+
+def relationship_checks(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check that the ids staged records refer to exist; dangling ones are written to ``<out_dir>/dangling``."""
+    from crmpulse.plans.relationships import relationship_checks as run_checks
+    from crmpulse.session import new_work_dir
+
+    out = out_dir or new_work_dir(spark, "relationships")
+
+    def write(table: DataFrame, name: str) -> DataFrame:
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+        return spark.read.schema(table.schema).parquet(f"{out}/{name}")
+
+    return run_checks(Catalog.from_raw(spark, raw_dir).table, write)
+
+
 def contacts_current_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep a current-contact table up to date from the contact export read as a stream."""
     from crmpulse.streaming.current_state import contacts_current_stream as run_stream
