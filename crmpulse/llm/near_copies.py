@@ -6,8 +6,9 @@ common with it, so the depth that counts adapts to each region: shallow where
 documents are few, deep where thousands are alike.  Neighbours whose sketches
 agree become candidates, and candidates are confirmed on full shingle sets.
 
-Documents with equal sets are one class from the start.  Candidates between
-documents already joined need no check, so a group of thousands costs a few
+Documents with equal sets are one class from the start.  A few trees then link
+every document to its most alike candidates, which joins dense groups.  The whole
+forest proposes only pairs between groups, so a group of thousands costs a few
 checks per member, not one per pair.
 """
 
@@ -28,6 +29,8 @@ from crmpulse.session import WorkTables
 
 #: Sort orders, and hash values of two bytes in each.
 TREES, DEPTH = 24, 10
+#: Of these, the ones that link dense groups first.
+FIRST_TREES = 4
 #: Neighbours on either side that each order compares.
 REACH = 4
 #: Hash values of which a sketch keeps two bits each.
@@ -71,15 +74,15 @@ def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[dict]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[dict]:
-    """Candidate pairs among rows sorted by tree and label."""
+    """Candidate pairs of different groups among rows sorted by tree and label."""
     tail = None
     lanes = np.uint64(0x5555555555555555)
     for batch in batches:
         sketches = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-        rows = (batch.column("tree").to_numpy(), batch.column("doc_id").to_numpy(), batch.column("n_shingles").to_numpy(), sketches)
+        rows = (*(batch.column(n).to_numpy() for n in ("tree", "doc_id", "group_id", "n_shingles")), sketches)
         rows = tuple(map(np.concatenate, zip(tail, rows))) if tail else rows
         start = len(tail[0]) if tail else 0
-        tree, ids, sizes, sketches = rows
+        tree, ids, groups, sizes, sketches = rows
         found: dict[str, list] = {"a": [], "b": [], "likeness": []}
         for k in range(1, REACH + 1):
             i = np.arange(max(start, k), len(ids))
@@ -88,7 +91,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch], share: float) -> Iterator[dic
             unlike = np.bitwise_count((differ | (differ >> np.uint64(1))) & lanes).sum(1)
             likeness = 1 - unlike / (SKETCHED * 0.75)
             fit = np.minimum(sizes[i], sizes[j]) >= share * np.maximum(sizes[i], sizes[j])
-            keep = (tree[i] == tree[j]) & fit & (likeness >= share - SLACK)
+            keep = (tree[i] == tree[j]) & (groups[i] != groups[j]) & fit & (likeness >= share - SLACK)
             a, b = ids[i[keep]], ids[j[keep]]
             found["a"].append(np.minimum(a, b)), found["b"].append(np.maximum(a, b)), found["likeness"].append(likeness[keep])
         yield {name: np.concatenate(parts) for name, parts in found.items()}
@@ -110,19 +113,19 @@ def _confirm(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iter
         yield out
 
 
-def _candidates(classes: DataFrame, share: float) -> DataFrame:
-    """Distinct candidate pairs of neighbours over all trees.
+def _candidates(classes: DataFrame, share: float, trees: int) -> DataFrame:
+    """Distinct candidate pairs of neighbours with different group_id over the first ``trees`` trees.
 
     Ranges of the sort order, not single values, are dealt to tasks, so a
     region of any size is split evenly.
     """
     width = 2 * DEPTH
-    forest = (classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
+    forest = (classes.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
               .withColumn("label", F.expr(f"substring(labels, tree * {width} + 1, {width})"))
-              .select("tree", "label", "doc_id", "n_shingles", "sketch"))
+              .select("tree", "label", "doc_id", "group_id", "n_shingles", "sketch"))
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("likeness", pa.float64())])
     pairs = (forest.repartitionByRange("tree", "label", "doc_id").sortWithinPartitions("tree", "label", "doc_id")
-             .select("tree", "doc_id", "n_shingles", "sketch")
+             .select("tree", "doc_id", "group_id", "n_shingles", "sketch")
              .mapInArrow(lambda b: by_batch(_neighbours(b, share), schema), "a bigint, b bigint, likeness double"))
     return pairs.groupBy("a", "b").agg(F.max("likeness").alias("likeness"))
 
@@ -147,33 +150,40 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
                                "doc_id bigint, n_shingles bigint, class_key binary, labels binary, sketch binary"))
     firsts = work.write(profiles.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("first_id")))
     classes = profiles.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id")
-    pairs = work.write(_candidates(classes, percent / 100))
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # A few texts more than needed cost less than a shuffle of all that are.
-    texts = work.write(docs.where(may_be_among("doc_id", involved)))
 
     def confirmed(chosen: DataFrame) -> DataFrame:
-        both = (chosen.select("a", "b").join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+        chosen = work.write(chosen.select("a", "b"))
+        # A few texts more than needed cost less than a shuffle of all that are.
+        texts = work.write(docs.where(may_be_among("doc_id", chosen.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+        both = (chosen.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
         links = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-        return work.write(both.mapInArrow(lambda b: by_batch(_confirm(b, shingle_words, percent), links), "a bigint, b bigint"))
-
-    # First every document's most alike candidate, then every group's, then all that still lie between groups.
-    links, groups = None, None
-    for step in ("document", "group", "rest"):
-        open_pairs = pairs.withColumns({"group_a": F.col("a"), "group_b": F.col("b")})
-        if groups is not None:
-            of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
-            open_pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
-                          .withColumns({"group_a": F.coalesce("of_a", "a"), "group_b": F.coalesce("of_b", "b")}).where("group_a != group_b"))
-        if step != "rest":
-            best = F.max(F.struct("likeness", "a", "b")).alias("best")
-            open_pairs = (open_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group"), "likeness", "a", "b")
-                          .groupBy("group").agg(best).select("best.a", "best.b").distinct())
-        found = confirmed(open_pairs)
-        links = found if links is None else links.unionByName(found)
+        found = work.write(both.mapInArrow(lambda b: by_batch(_confirm(b, shingle_words, percent), links), "a bigint, b bigint"))
+        work.delete(texts)
+        return found
+
+    def most_alike(pairs: DataFrame, *keys: str) -> DataFrame:
+        best = F.max(F.struct("likeness", "a", "b")).alias("best")
+        return pairs.groupBy(*keys).agg(best).select("best.a", "best.b").distinct()
+
+    # First every document's most alike candidates, one with a smaller and one with a larger doc_id.
+    ends = F.inline(F.array(F.struct(F.col("a").alias("end"), F.lit(True).alias("smaller")),
+                            F.struct(F.col("b").alias("end"), F.lit(False).alias("smaller"))))
+    near = _candidates(classes.withColumn("group_id", F.col("doc_id")), percent / 100, FIRST_TREES)
+    links = confirmed(most_alike(near.select("a", "b", "likeness", ends), "end", "smaller"))
+    groups = connected_components(links)
+
+    # Then every group's most alike candidate, and at last all that still lie between groups.
+    grouped = classes.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("group_id", F.coalesce("component", "doc_id"))
+    pairs = work.write(_candidates(grouped, percent / 100, TREES))
+    for step in ("group", "rest"):
+        of = lambda side: groups.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        open_pairs = (pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+                      .withColumns({"group_a": F.coalesce("of_a", "a"), "group_b": F.coalesce("of_b", "b")}).where("group_a != group_b"))
+        if step == "group":
+            open_pairs = most_alike(open_pairs.select(F.explode(F.array("group_a", "group_b")).alias("group"), "likeness", "a", "b"), "group")
+        links = links.unionByName(confirmed(open_pairs))
         groups = connected_components(links)
-    work.delete(texts)
     members = firsts.join(groups, firsts["first_id"] == groups["node"], "left").select(
         "class_key", F.coalesce("component", "first_id").alias("group_id"))
     return (profiles.select("doc_id", "n_shingles", "class_key").join(members, "class_key", "left")
