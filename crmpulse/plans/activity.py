@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from crmpulse.functions.columns import count_where, first_digits, month_date, month_start, ratio, typed
 from crmpulse.operators.ranking import global_row_number
-from crmpulse.operators.versions import latest_by
+from crmpulse.operators.versions import latest_by, latest_version
 
 TYPE_COUNT = {"CALL": "calls_count", "EMAIL": "emails_count", "TASK": "tasks_count",
               "MEETING": "meetings_count", "NOTE": "notes_count"}
 ACTIVE_WINDOW_DAYS = 30
+#: Parts into which the links of one contact are dealt when they meet its conversion time.
+CONTACT_PARTS = 8
 RANKING_FLOOR = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
 
@@ -41,6 +43,7 @@ def activity_versions_parsed(parsed: DataFrame) -> DataFrame:
     return rows.select(
         "engagement_type",
         typed(F.col("j.id"), "bigint").cast("string").alias("engagement_id"),
+        typed(F.col("j.updatedAt"), "timestamp").alias("updated_at"),
         activity.alias("activity_timestamp"),
         F.when(t == "TASK", F.coalesce(typed(F.col("j.properties.hs_task_is_completed"), "int"), F.lit(0)) != 0)
         .alias("is_completed"),
@@ -50,7 +53,14 @@ def activity_versions_parsed(parsed: DataFrame) -> DataFrame:
     )
 
 
-def engagement_links_from_versions(versions: DataFrame) -> DataFrame:
+def engagement_times(versions: DataFrame) -> DataFrame:
+    """Current engagements with only the columns that reports by time and owner read."""
+    return latest_version(versions, ["engagement_type", "engagement_id"], "updated_at").select(
+        "engagement_type", "engagement_id", "activity_timestamp",
+        F.to_date("activity_timestamp").alias("activity_date"), "owner_id", "is_completed")
+
+
+def engagement_links_from_versions(others: DataFrame, meetings: DataFrame) -> DataFrame:
     """One link per (type, engagement, contact), carrying the latest activity time.
 
     Calls, emails, tasks and notes link every version to each contact in its
@@ -58,10 +68,10 @@ def engagement_links_from_versions(versions: DataFrame) -> DataFrame:
     linked to (the contact arrays of all its versions); the version with the
     latest meeting time (NULL first) wins for every such contact, so it is
     chosen once per meeting and joined to the distinct contact rows instead
-    of multiplying versions by contacts.
+    of multiplying versions by contacts.  They are read twice, so they come
+    apart from the versions of the ``others``, which are read once.
     """
-    t = F.col("engagement_type")
-    flat_links = versions.where(t != "MEETING").select(
+    flat_links = others.select(
         "engagement_type", "engagement_id", F.explode("contacts_json").alias("contact_id"),
         F.col("activity_timestamp").alias("activity_ts"),
         F.coalesce("is_completed", F.lit(False)).alias("completed"), "owner_id", "extracted_at",
@@ -69,7 +79,6 @@ def engagement_links_from_versions(versions: DataFrame) -> DataFrame:
     order = [F.col("activity_ts").isNull(), F.col("activity_ts"), F.col("extracted_at"), F.col("completed")]
     flat_best = latest_by(flat_links, ["engagement_type", "engagement_id", "contact_id"], order)
 
-    meetings = versions.where(t == "MEETING")
     best_meeting = latest_by(
         meetings.select("engagement_id", F.col("activity_timestamp").alias("activity_ts"), "owner_id", "extracted_at"),
         ["engagement_id"], [F.col("activity_ts").isNull(), F.col("activity_ts"), F.col("extracted_at")])
@@ -192,9 +201,13 @@ def post_sale_activity(links: DataFrame, leads: DataFrame) -> DataFrame:
         F.col("email").alias("contact_email"), F.col("full_name").alias("contact_full_name"),
         F.col("owner_email"), "became_customer_at",
     )
+    # A busy contact's links are spread over several keys; the counts below bring them together.
+    links = links.withColumn("_part", F.pmod(F.hash("engagement_id"), F.lit(CONTACT_PARTS)))
+    customers = customers.withColumn("_customer_part", F.explode(F.array(*[F.lit(i) for i in range(CONTACT_PARTS)])))
     joined = links.join(
         customers,
-        (links["contact_id"] == customers["_cid"]) & (links["activity_ts"] >= customers["became_customer_at"]),
+        (links["contact_id"] == customers["_cid"]) & (links["_part"] == customers["_customer_part"])
+        & (links["activity_ts"] >= customers["became_customer_at"]),
     )
     is_task = F.col("engagement_type") == "TASK"
     agg = joined.groupBy(

@@ -16,6 +16,7 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmpulse.plans import activity, current, journeys, marketing, revenue, sales, support
 from crmpulse.plans.staging import (
@@ -149,22 +150,35 @@ class Catalog:
 
     def _build_engagement_links(self):
         if isinstance(self.staging, ParsedStaging):
-            # Straight from the raw export: one scan, parsing only the fields links read.
+            # Straight from the raw export, parsing only the fields links read.  The stream is a
+            # column of the export, so the scans skip the other kind before any parsing.
             parsed = parsed_engagements(self.staging.raw, payloads.ENGAGEMENT_ACTIVITY)
-            return activity.engagement_links_from_versions(activity.activity_versions_parsed(parsed))
-        return activity.engagement_links_from_versions(self["engagement_versions"])
+            meeting = F.col("stream") == "engagements_meetings"
+            return activity.engagement_links_from_versions(
+                activity.activity_versions_parsed(parsed.where(~meeting)),
+                activity.activity_versions_parsed(parsed.where(meeting)))
+        meeting = F.col("engagement_type") == "MEETING"
+        versions = self["engagement_versions"]
+        return activity.engagement_links_from_versions(versions.where(~meeting), versions.where(meeting))
+
+    def _build_engagement_times(self):
+        if isinstance(self.staging, ParsedStaging):
+            parsed = parsed_engagements(self.staging.raw, payloads.ENGAGEMENT_ACTIVITY)
+            return activity.engagement_times(activity.activity_versions_parsed(parsed))
+        return self["engagement_rows"].select("engagement_type", "engagement_id", "activity_timestamp",
+                                              "activity_date", "owner_id", "is_completed")
 
     def _build_contact_activity(self):
         return activity.contact_activity(self["engagement_links"], self.as_of)
 
     def _build_activity_by_owner(self):
-        return activity.activity_by_owner(self["current_owners"], self["current_engagements"])
+        return activity.activity_by_owner(self["current_owners"], self["engagement_times"])
 
     def _build_activity_volume_monthly(self):
-        return activity.activity_volume_monthly(self["engagement_rows"], self.as_of)
+        return activity.activity_volume_monthly(self["engagement_times"], self.as_of)
 
     def _build_task_completion_monthly(self):
-        return activity.task_completion_monthly(self["engagement_rows"], self.as_of)
+        return activity.task_completion_monthly(self["engagement_times"], self.as_of)
 
     def _build_inactive_contacts_30d(self):
         return activity.inactive_contacts_30d(self["marketing_leads"])
@@ -173,7 +187,7 @@ class Catalog:
         return activity.top_active_contacts(self["marketing_leads"])
 
     def _build_owner_daily_activity(self):
-        return activity.owner_daily_activity(self["current_engagements"])
+        return activity.owner_daily_activity(current.with_owner(self["engagement_times"], self["current_owners"]))
 
     def _build_post_sale_activity(self):
         return activity.post_sale_activity(self["engagement_links"], self["marketing_leads"])

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from crmpulse.functions.columns import month_start
 from crmpulse.plans import staging
-from crmpulse.plans.current import engagement_versions_parsed
+from crmpulse.plans.activity import activity_versions_parsed
 from crmpulse.session import new_work_dir, use_utc
+from crmpulse.sources import payloads
 from crmpulse.sources.raw import RawTables
 from crmpulse.streaming.current_state import best_version_agg, latest_version_dir, on_equal_keys
 
@@ -68,7 +69,7 @@ def engagement_volume_stream(spark: SparkSession, raw_dir: str, out_dir: str | N
     work = out_dir or new_work_dir(spark, "engagement-volume")
     checkpoint = checkpoint_dir or f"{work}/_checkpoint"
     src = RawTables(spark, raw_dir).read_stream("raw_engagements")
-    versions = engagement_versions_parsed(staging.parsed_engagements(src))
+    versions = activity_versions_parsed(staging.parsed_engagements(src, payloads.ENGAGEMENT_ACTIVITY))
     slim = versions.select("engagement_type", "engagement_id", "updated_at", "extracted_at",
                            month_start("activity_timestamp").alias("month_start"))
     order = [F.col("updated_at").isNull(), F.col("updated_at"), F.col("extracted_at")]
