@@ -55,14 +55,22 @@ def window_hashes(hashes: np.ndarray, window: int) -> np.ndarray:
 
 
 def _minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[dict]:
-    """The minimiser of every run of windows that share it."""
+    """Minimisers, each counted at every place where its word group is the smallest of a window.
+
+    Equal windows hold their minimiser at different places, even when they
+    overlap, so that of a repeated window is counted twice at least.
+    """
+    reach = window - GROUP + 1
+    edge = np.full(reach - 1, np.iinfo(np.uint64).max, np.uint64)
     for batch in batches:
         found = [np.zeros(0, np.uint64)]
         for text in batch.column("text"):
             words = words_of(text.as_py())
             if len(words) >= window:
-                key = sliding_min(shingle_hashes(hash_words(words), GROUP), window - GROUP + 1)
-                found.append(key[np.flatnonzero(np.diff(key, prepend=~key[:1]))])
+                groups = shingle_hashes(hash_words(words), GROUP)
+                # The largest minimiser among the windows around each group.
+                largest = ~sliding_min(np.concatenate((edge, ~sliding_min(groups, reach), edge)), reach)
+                found.append(groups[groups == largest])
         keys, counts = np.unique(np.concatenate(found), return_counts=True)
         yield {"key": keys.view(np.int64), "n": counts}
 

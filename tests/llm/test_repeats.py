@@ -34,5 +34,13 @@ def test_matches_brute_force_on_copies_overlaps_and_odd_texts(spark):
     assert got == brute_force(docs, 12)
 
 
+def test_finds_stretches_that_repeat_only_inside_one_document(spark):
+    line = " ".join(f"line{i}" for i in range(20))
+    docs = [(1, "start " + "go " * 50 + "end"), (2, f"head {' '.join([line] * 5)} tail"), (3, " ".join(f"plain{i}" for i in range(90))), (4, "few " * 35)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in remove_repeats(df).collect()}
+    assert got == brute_force(docs, 35) and [got[i][1] for i in (1, 2, 3, 4)] == [50, 100, 0, 0]
+
+
 def test_empty_table_gives_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
