@@ -1,20 +1,15 @@
 """Passages of benchmark items inside documents.
 
-Both sides are lower-cased words of letters and digits.  Every item gets a
-SimHash fingerprint of its weighted shingles, and so does every window of the
-item's length inside a document.  Fingerprints are cut into four blocks: two
-that differ in at most RADIUS bits agree, up to BLOCK_RADIUS bits, in one block
-at least, so looking up each block among all its near values misses none.
-Candidates found this way are then compared exactly.
-
-Windows without a single shingle of any item can't be similar to one and get
-no fingerprint.
+Both sides are lower-cased words of letters and digits, cut into shingles.  A
+window can only be similar to an item if it holds most of the item's weight,
+hence one at least of its heaviest shingles.  Only these are looked up in a
+document; every item found this way is then compared with all windows of its
+length around them, so none is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -23,15 +18,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.llm.words import by_batch, contained, hash_words, runs_of, shingle_hashes
+from crmpulse.llm.words import by_batch, hash_words, shingle_hashes
 
-BLOCKS, BLOCK_RADIUS = 4, 3
-RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Items that are indexed and searched at a time: bounds what is sent to executors.
 ITEMS_AT_A_TIME = 5_000
 PLAIN = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
-#: All 16-bit patterns with at most BLOCK_RADIUS bits set.
-NEAR = np.array([sum(1 << b for b in bits) for r in range(BLOCK_RADIUS + 1) for bits in combinations(range(16), r)], np.uint32)
+#: Similarities may fall short by this much, for sums of fractions are rounded.
+ROUNDING = 1e-9
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -39,109 +32,107 @@ def plain_words(text: str | None) -> list[bytes]:
     return text.lower().encode("utf-8", "surrogatepass").translate(PLAIN).split() if text else []
 
 
-def signs_of(shingles: np.ndarray) -> np.ndarray:
-    """The 64 bits of every hash as -1 and 1."""
-    return np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int8) * 2 - 1
-
-
 class ItemIndex:
-    """Fingerprints of items by block, with their weighted shingles.
+    """Weighted shingles of items, and which items have each of the heaviest ones.
 
     A shingle weighs the inverse of the number of items that have it, so
-    phrases that many items share say little; shingles of no item weigh 1.
+    phrases that many items share say little; shingles that an item lacks
+    weigh 1.  Items with equal words are searched for once.
     """
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int):
-        self.size = shingle_words
-        self.ids, self.shingles, self.words = [], [], []
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float):
+        self.least = least
+        same: dict[bytes, list[int]] = {}
         for item_id, text in items:
             if words := plain_words(text):
-                self.ids.append(item_id)
-                self.words.append(len(words))
-                self.shingles.append(np.sort(shingle_hashes(hash_words(words), shingle_words)))
-        distinct = [np.unique(s) for s in self.shingles] or [np.zeros(0, np.uint64)]
-        self.known, df = np.unique(np.concatenate(distinct), return_counts=True)
-        self.weights = 1 / df
+                same.setdefault(b" ".join(words), []).append(item_id)
+        self.ids = list(same.values())
+        # An item shorter than a shingle is one shingle of its own length.
+        self.widths, self.lengths, self.shingles, self.counts = [], [], [], []
+        for text in same:
+            words = text.split()
+            shingles, counts = np.unique(shingle_hashes(hash_words(words), shingle_words), return_counts=True)
+            for column, value in ((self.widths, min(shingle_words, len(words))), (self.lengths, counts.sum()), (self.shingles, shingles), (self.counts, counts)):
+                column.append(value)
+        known, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_counts=True)
+        self.weights = [1 / shared[np.searchsorted(known, s)] for s in self.shingles]
+        self.totals = [float(w @ n) for w, n in zip(self.weights, self.counts)]
+        heavy = [self.heaviest(i) for i in range(len(same))]
+        keys = np.concatenate([np.zeros(0, np.uint64), *heavy])
+        order = np.argsort(keys, kind="stable")
+        self.owners = np.repeat(np.arange(len(same)), [len(h) for h in heavy])[order]
+        self.keys, self.first = np.unique(keys[order], return_index=True)
+        self.first = np.append(self.first, len(keys))
         self.screen = np.zeros(1 << 20, bool)
-        self.screen[self.known >> np.uint64(44)] = True
-        prints = np.array([self.fingerprints(s, np.array([0]), len(s))[0] for s in self.shingles], np.uint64)
-        self.prints, self.slots = prints, []
-        for block in range(BLOCKS):
-            values = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.uint32)
-            near = (values[:, None] ^ NEAR).ravel()
-            order = np.argsort(near, kind="stable")
-            self.slots.append((np.searchsorted(near[order], np.arange(65_537)), (order // len(NEAR)).astype(np.int32)))
-        self.lengths = {n: [i for i, s in enumerate(self.shingles) if len(s) == n] for n in {len(s) for s in self.shingles}}
-
-    def weigh(self, shingles: np.ndarray) -> np.ndarray:
-        at = np.minimum(np.searchsorted(self.known, shingles), len(self.known) - 1)
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
-    def fingerprints(self, shingles: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """SimHash of the ``length`` shingles from every start."""
-        sums = np.concatenate((np.zeros((1, 64)), np.cumsum(signs_of(shingles) * self.weigh(shingles)[:, None], axis=0)))
-        return np.packbits(sums[starts + length] - sums[starts] > 1e-9, axis=1).view(np.uint64).ravel()
-
-    def similarity(self, item: int, window: np.ndarray) -> float:
-        """Weighted Jaccard similarity of an item's shingles and a window's, counting repeats."""
-        (a, n), (b, m) = np.unique(self.shingles[item], return_counts=True), np.unique(window, return_counts=True)
-        common, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        both = float((self.weigh(common) * np.minimum(n[i], m[j])).sum())
-        return both / (float((self.weigh(a) * n).sum()) + float((self.weigh(b) * m).sum()) - both)
-
-    def search(self, text: str | None, least: float) -> dict[int, tuple[float, int, int]]:
-        """By item: the similarity, first word and end of its most similar window, if similar enough."""
+        self.screen[self.keys >> np.uint64(44)] = True
+
+    def heaviest(self, item: int) -> np.ndarray:
+        """Shingles without which too little of an item's weight is left to be similar."""
+        order = np.argsort(-self.weights[item], kind="stable")
+        left = self.totals[item] - np.cumsum((self.weights[item] * self.counts[item])[order])
+        return self.shingles[item][order[: np.argmax(left < self.least * self.totals[item] - ROUNDING) + 1]]
+
+    def similarity(self, item: int, common: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Weighted Jaccard similarity, from the weight in common and the number of shingles that the item lacks."""
+        return common / (self.totals[item] + others)
+
+    def closest(self, item: int, shingles: np.ndarray, first: int, last: int) -> tuple[float, int, int]:
+        """Similarity, start and end of the most similar window of an item's length that holds shingles from first to last.
+
+        A document shorter than the item is one window.
+        """
+        own, weights, counts = self.shingles[item], self.weights[item], self.counts[item]
+        length = min(int(self.lengths[item]), len(shingles))
+        begin = max(0, min(first, len(shingles) - length) - length + 1)
+        region = shingles[begin : last + length]
+        at = np.minimum(np.searchsorted(own, region), len(own) - 1)
+        shared = own[at] == region
+        sums = lambda x: (c := np.concatenate(([0], np.cumsum(x))))[length:] - c[:-length]
+        # Repeats beyond the item's own count here, so this is the most that each window can reach.
+        most = self.similarity(item, np.minimum(sums(np.where(shared, weights[at], 0.0)), self.totals[item]), sums(~shared))
+        best = (0.0, 0, 0)
+        for start in np.argsort(-most, kind="stable").tolist():
+            if most[start] < self.least - ROUNDING or most[start] <= best[0] + ROUNDING:
+                break
+            window = slice(start, start + length)
+            both = np.minimum(np.bincount(at[window][shared[window]], minlength=len(own)), counts)
+            value = float(self.similarity(item, both @ weights, length - both.sum()))
+            if value > best[0]:
+                best = (value, begin + start, begin + start + length)
+        return best
+
+    def search(self, text: str | None) -> list[tuple[int, float, int, int]]:
+        """Items in a text: item_id, similarity, first word and end of the most similar window, by item_id."""
         words = plain_words(text)
         if not words or not self.ids:
-            return {}
-        hashes = hash_words(words)
-        best: dict[int, tuple[float, int, int]] = {}
-        # An item shorter than a shingle is one shingle of its own length.
-        for size in {min(self.size, n) for n in self.words}:
+            return []
+        hashes, found = hash_words(words), []
+        for size in set(self.widths):
             if len(hashes) < size:
                 continue
             shingles = shingle_hashes(hashes, size)
             hits = np.flatnonzero(self.screen[shingles >> np.uint64(44)])
-            hits = hits[contained(shingles[hits], self.known)]
-            if not len(hits):
-                continue
-            for length, items in self.lengths.items():
-                items = [i for i in items if min(self.size, self.words[i]) == size]
-                if not items or len(shingles) < length:
-                    continue
-                reach = np.zeros(len(shingles) + 1, np.int32)
-                np.add.at(reach, np.maximum(0, hits - length + 1), 1)
-                np.add.at(reach, hits + 1, -1)
-                near = np.cumsum(reach[:-1])[: len(shingles) - length + 1] > 0
-                for a, b in zip(*map(np.ndarray.tolist, runs_of(near))):
-                    region = shingles[a : b + length - 1]
-                    prints = self.fingerprints(region, np.arange(b - a), length)
-                    for item, start in self.candidates(prints, length):
-                        value = self.similarity(item, region[start : start + length])
-                        if value >= least and value > best.get(item, (0.0,))[0]:
-                            best[item] = (value, a + start, a + start + length + size - 1)
-        return best
-
-    def candidates(self, prints: np.ndarray, length: int) -> set[tuple[int, int]]:
-        """Items of a length and windows whose fingerprints differ in at most RADIUS bits."""
-        found = set()
-        for block, (first, items) in enumerate(self.slots):
-            values = ((prints >> np.uint64(16 * block)) & np.uint64(0xFFFF)).astype(np.int64)
-            counts = first[values + 1] - first[values]
-            window = np.repeat(np.arange(len(prints)), counts)
-            item = items[np.repeat(first[values], counts) + np.arange(len(window)) - np.repeat(np.cumsum(counts) - counts, counts)]
-            close = np.bitwise_count(prints[window] ^ self.prints[item]) <= RADIUS
-            found.update((i, w) for i, w in zip(item[close].tolist(), window[close].tolist()) if len(self.shingles[i]) == length)
-        return found
-
-
-def item_indexes(benchmark: DataFrame, shingle_words: int) -> Iterator[Broadcast]:
+            at = np.minimum(np.searchsorted(self.keys, shingles[hits]), len(self.keys) - 1)
+            known = self.keys[at] == shingles[hits]
+            near: dict[int, list[int]] = {}
+            for place, key in zip(hits[known].tolist(), at[known].tolist()):
+                for item in self.owners[self.first[key] : self.first[key + 1]].tolist():
+                    near.setdefault(item, []).append(place)
+            for item, places in near.items():
+                if self.widths[item] == size:
+                    value, start, end = self.closest(item, shingles, places[0], places[-1])
+                    if value >= self.least - ROUNDING:
+                        found += [(i, value, start, end + size - 1) for i in self.ids[item]]
+        return sorted(found)
+
+
+def item_indexes(benchmark: DataFrame, shingle_words: int, least: float) -> Iterator[Broadcast]:
     """Indexes of all items with a text, each of a bounded number, sent to the executors."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     blocks = -(-items.count() // ITEMS_AT_A_TIME) or 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows)), shingle_words))
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows)), shingle_words, least))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:
@@ -149,11 +140,11 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5,
     def clean(shared: Broadcast) -> Column:
         @F.pandas_udf("boolean")
         def judged(texts: pd.Series) -> pd.Series:
-            return pd.Series([not shared.value.search(t, least) for t in texts], dtype="bool")
+            return pd.Series([not shared.value.search(t) for t in texts], dtype="bool")
 
         return judged("text")
 
-    for shared in item_indexes(benchmark, shingle_words):
+    for shared in item_indexes(benchmark, shingle_words, least):
         docs = docs.where(clean(shared))
     return docs
 
@@ -162,7 +153,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, le
     """doc_id, item_id, similarity, first_word and end_word of every benchmark passage in a document.
 
     One row for each document and item, for its most similar window, if the
-    similarity is at least ``least``.  Items are searched for in blocks of
+    similarity is at least ``least``; a document shorter than the item is
+    compared as a whole.  Items are searched for in blocks of
     bounded size, each in one pass over the documents.  Null texts, and texts
     without letters or digits, match nothing; items with equal texts match
     each.  Other columns of both tables are ignored.
@@ -170,12 +162,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, le
     docs = docs.select("doc_id", "text")
     schema = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("similarity", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())])
     out = None
-    for shared in item_indexes(benchmark, shingle_words):
+    for shared in item_indexes(benchmark, shingle_words, least):
         def searched(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[dict]:
             index = shared.value
             for batch in batches:
-                found = [(doc_id, index.ids[i], *row) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                         for i, row in sorted(index.search(text.as_py(), least).items())]
+                found = [(doc_id, *row) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                         for row in index.search(text.as_py())]
                 yield dict(zip(schema.names, zip(*found))) if found else {n: [] for n in schema.names}
 
         leaks = docs.mapInArrow(lambda b, f=searched: by_batch(f(b), schema), "doc_id bigint, item_id bigint, similarity double, first_word bigint, end_word bigint")

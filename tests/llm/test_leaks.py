@@ -38,6 +38,21 @@ def test_finds_all_passages_and_leaves_clean_documents(spark):
     assert kept.columns == df.columns and {r.doc_id for r in kept.collect()} == {d for d, _ in docs} - {d for d, _ in want}
 
 
+def test_finds_items_that_are_longer_than_the_document(spark):
+    words = [f"w{i}" for i in range(38)]
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[:20])), (3, " ".join(words[5:]))], "doc_id long, text string")
+    assert [(r.doc_id, round(r.similarity, 3), r.first_word, r.end_word) for r in find_leaks(docs, items).orderBy("doc_id").collect()] == [(1, 0.971, 0, 37), (3, 0.853, 0, 33)]
+
+
+def test_misses_no_passage_at_the_least_similarity(spark):
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(1500)]
+    # Four of 36 shingles differ: 32 of 40 are common.
+    docs = [(i, " ".join([f"new{i}x{k}" for k in range(4)] + text.split()[4:])) for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "some words are here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words are here")], "item_id long, text string")
