@@ -9,6 +9,7 @@ never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crmpulse.llm import languages, leaks, near_copies, secrets, tokens
 from crmpulse.llm.queries import read, vocabulary_file
@@ -16,8 +17,15 @@ from crmpulse.session import WorkTables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without text or letters."""
-    judged = languages.identify_languages(docs, languages.fit_languages(docs))
+    """Drop documents that are in no language: those without text or letters.
+
+    Without any labelled document there is no language to tell apart, and
+    every document with a letter stays.
+    """
+    model = languages.fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = languages.identify_languages(docs, model)
     return judged.where("lang_pred != 'und'").select(*docs.columns)
 
 
