@@ -18,7 +18,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crmpulse.llm.words import by_batch, hash_words, shingle_hashes
+from crmpulse.llm.words import by_batch, contained, hash_words, shingle_hashes
+from crmpulse.session import WorkTables
 
 #: Items that are indexed and searched at a time: bounds what is sent to executors.
 ITEMS_AT_A_TIME = 5_000
@@ -35,12 +36,13 @@ def plain_words(text: str | None) -> list[bytes]:
 class ItemIndex:
     """Weighted shingles of items, and which items have each of the heaviest ones.
 
-    A shingle weighs the inverse of the number of items that have it, so
-    phrases that many items share say little; shingles that an item lacks
-    weigh 1.  Items with equal words are searched for once.
+    A shingle weighs the inverse of the number of distinct texts of the whole
+    benchmark that have it, so phrases that many items share say little.
+    ``shared`` holds the sorted shingles, and their numbers, that more than one
+    has.  Items with equal words are searched for once.
     """
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float):
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, least: float, shared: tuple[np.ndarray, np.ndarray]):
         self.least = least
         same: dict[bytes, list[int]] = {}
         for item_id, text in items:
@@ -54,8 +56,10 @@ class ItemIndex:
             shingles, counts = np.unique(shingle_hashes(hash_words(words), shingle_words), return_counts=True)
             for column, value in ((self.widths, min(shingle_words, len(words))), (self.lengths, counts.sum()), (self.shingles, shingles), (self.counts, counts)):
                 column.append(value)
-        known, shared = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.shingles]), return_counts=True)
-        self.weights = [1 / shared[np.searchsorted(known, s)] for s in self.shingles]
+        self.weights = [np.ones(len(s)) for s in self.shingles]
+        for shingles, weights in zip(self.shingles, self.weights):
+            several = contained(shingles, shared[0])
+            weights[several] = 1 / shared[1][np.searchsorted(shared[0], shingles[several])]
         self.totals = [float(w @ n) for w, n in zip(self.weights, self.counts)]
         heavy = [self.heaviest(i) for i in range(len(same))]
         keys = np.concatenate([np.zeros(0, np.uint64), *heavy])
@@ -73,8 +77,12 @@ class ItemIndex:
         return self.shingles[item][order[: np.argmax(left < self.least * self.totals[item] - ROUNDING) + 1]]
 
     def similarity(self, item: int, common: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Weighted Jaccard similarity, from the weight in common and the number of shingles that the item lacks."""
-        return common / (self.totals[item] + others)
+        """Weighted Jaccard similarity, from the weight in common and the number of shingles that the item lacks.
+
+        These weigh 1 each, but together no more than the item's shingles that
+        they replace: a changed word counts alike in rare and common phrases.
+        """
+        return common / (self.totals[item] + np.minimum(others, self.totals[item] - common))
 
     def closest(self, item: int, shingles: np.ndarray, first: int, last: int) -> tuple[float, int, int]:
         """Similarity, start and end of the most similar window of an item's length that holds shingles from first to last.
@@ -126,13 +134,31 @@ class ItemIndex:
         return sorted(found)
 
 
+def shingles_of(items: DataFrame, shingle_words: int) -> DataFrame:
+    """The distinct shingles of every distinct text."""
+    schema = pa.schema([("shingle", pa.int64())])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            found = [np.unique(shingle_hashes(hash_words(plain_words(t.as_py())), shingle_words)) for t in batch.column("text")]
+            yield {"shingle": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)}
+
+    return items.select("text").distinct().mapInArrow(lambda b: by_batch(cut(b), schema), "shingle bigint")
+
+
 def item_indexes(benchmark: DataFrame, shingle_words: int, least: float) -> Iterator[Broadcast]:
     """Indexes of all items with a text, each of a bounded number, sent to the executors."""
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")
     blocks = -(-items.count() // ITEMS_AT_A_TIME) or 1
+    several = WorkTables(benchmark.sparkSession, "leaks").write(
+        shingles_of(items, shingle_words).groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct().collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows)), shingle_words, least))
+        chosen = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).distinct()
+        rows = chosen.collect()
+        table = several.join(shingles_of(chosen, shingle_words).distinct(), "shingle").toArrow()
+        shingles, n = table.column("shingle").to_numpy().view(np.uint64), table.column("n").to_numpy()
+        order = np.argsort(shingles)
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex(sorted(map(tuple, rows)), shingle_words, least, (shingles[order], n[order])))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, shingle_words: int = 5, least: float = 0.8) -> DataFrame:

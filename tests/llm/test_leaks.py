@@ -2,6 +2,7 @@
 
 import random
 
+from crmpulse.llm import leaks
 from crmpulse.llm.leaks import find_leaks, plain_words, without_leaks
 
 
@@ -53,6 +54,19 @@ def test_misses_no_passage_at_the_least_similarity(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i, _ in items]
 
 
+def test_similarity_depends_neither_on_twins_nor_on_blocks(spark, monkeypatch):
+    twin = [f"w{i}" for i in range(15)]
+    # The third item shares all but the last shingle with the twins.
+    items = spark.createDataFrame([(1, " ".join(twin)), (2, " ".join(twin)), (3, " ".join([*twin[:14], "end"]))], "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(["changed", *twin[1:]]))], "doc_id long, text string")
+    found = []
+    for size in (5_000, 1):
+        monkeypatch.setattr(leaks, "ITEMS_AT_A_TIME", size)
+        found.append({r.item_id: round(r.similarity, 6) for r in find_leaks(docs, items).collect()})
+    # Ten shingles weigh 1/2 and the last one 1; the changed one counts like the 1/2 it replaces.
+    assert found[0] == found[1] == {1: round(5.5 / 6.5, 6), 2: round(5.5 / 6.5, 6)}
+
+
 def test_empty_tables_give_no_rows(spark):
     docs = spark.createDataFrame([(1, "some words are here")], "doc_id long, text string")
     items = spark.createDataFrame([(1, "some words are here")], "item_id long, text string")
