@@ -6,6 +6,9 @@ edge only if no kept neighbour is much nearer to its target, which leaves few
 but diverse edges.  A query walks every shard's graph with a beam of the best
 vectors seen so far.
 
+Equal vectors are one vector in the graph, with as many of their smallest ids
+as a result can hold; the ids are put in after the search.
+
 An extra coordinate gives all vectors one length, so that the nearest by
 distance are those with the largest inner product.
 """
@@ -28,6 +31,8 @@ DEGREE, BUILD_BEAM, QUERY_BEAM = 32, 64, 160
 #: An edge is dropped if a kept neighbour is nearer to its target by this factor.
 RELAX = 1.15
 BATCH = 1_000
+#: Parts in which the copies of one vector are ranked before all are.
+PARTS = 16
 
 
 def beam_search(data: np.ndarray, graph: np.ndarray, starts: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +124,15 @@ def usable(vectors: DataFrame) -> DataFrame:
             .select("vec_id", value.cast("array<double>").alias("embedding"), F.size(value).alias("size")))
 
 
+def distinct_vectors(vectors: DataFrame, ids: int) -> DataFrame:
+    """embedding, size and vec_ids, the ``ids`` smallest in ascending order, of every distinct vector."""
+    vectors = vectors.withColumns({"code": F.xxhash64("embedding"), "part": F.pmod(F.hash("vec_id"), F.lit(PARTS))})
+    for keys in (("code", "embedding", "part"), ("code", "embedding")):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy("vec_id"))
+        vectors = vectors.withColumn("place", place).where(F.col("place") <= ids)
+    return vectors.groupBy("code", "embedding", "size").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids")).drop("code")
+
+
 def _equal_length(data: np.ndarray) -> np.ndarray:
     """Scaled vectors with a further coordinate that gives them one length."""
     data = data / np.sqrt((data**2).sum(1).max())
@@ -136,7 +150,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
     """
     spark = vectors.sparkSession
     work = WorkTables(spark, "neighbours")
-    base, asked = usable(vectors), usable(queries)
+    # One id more than asked for, as a query's own is no candidate.
+    base, asked = work.write(distinct_vectors(usable(vectors), k + 1).withColumn("vec_id", F.col("vec_ids")[0])), usable(queries)
     shards = -(-base.count() // SHARD_ROWS) or 1
     blocks = -(-asked.count() // BLOCK_QUERIES) or 1
     part = lambda column, n: F.pmod(F.xxhash64(column, F.lit(7)), F.lit(n)).cast("int")
@@ -147,13 +162,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
         return rows.assign(place=np.arange(len(rows), dtype=np.int32), edges=list(graph), start=np.isin(np.arange(len(rows)), starts))
 
     index = work.write(base.withColumn("shard", part("vec_id", shards)).groupBy("size", "shard").applyInPandas(
-        built, "vec_id long, embedding array<double>, size int, shard int, place int, edges array<int>, start boolean"))
+        built, "embedding array<double>, size int, vec_ids array<long>, vec_id long, shard int, place int, edges array<int>, start boolean"))
 
     def searched(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or block.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
         shard = shard.sort_values("place", ignore_index=True)
         exact, ids = np.stack(shard["embedding"]), shard["vec_id"].to_numpy()
+        copies = np.full((len(shard), int(shard["vec_ids"].map(len).max())), -1, np.int64)
+        for row, same in zip(copies, shard["vec_ids"]):
+            row[: len(same)] = same
         wanted, out = np.stack(block["embedding"]), []
         data, graph = _equal_length(exact), np.stack(shard["edges"])
         for a in range(0, len(block), BATCH):
@@ -162,13 +180,16 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
                 found = np.tile(np.arange(len(ids)), (len(ask), 1))
             else:
                 found, _ = beam_search(data, graph, np.flatnonzero(shard["start"]), np.concatenate((ask, np.zeros((len(ask), 1))), 1).astype(np.float32), QUERY_BEAM)
-                found = found[:, : k + 12]
             score = np.where(found >= 0, np.einsum("qd,qkd->qk", ask, exact[found]), -np.inf)
-            query = np.broadcast_to(block["vec_id"].to_numpy()[a : a + BATCH, None], found.shape)
-            score = np.where(ids[found] == query, -np.inf, score)
-            order = np.lexsort((ids[found], -score), axis=1)[:, :k]
+            # The results are among the copies of the best k + 1 vectors, one of which may be the query itself.
+            best = np.lexsort((ids[found], -score), axis=1)[:, : k + 1]
+            found, score = np.take_along_axis(found, best, 1), np.take_along_axis(score, best, 1)
+            every_id = copies[found].reshape(len(ask), -1)
+            query = np.broadcast_to(block["vec_id"].to_numpy()[a : a + BATCH, None], every_id.shape)
+            score = np.where((every_id < 0) | (every_id == query), -np.inf, np.repeat(score, copies.shape[1], axis=1))
+            order = np.lexsort((every_id, -score), axis=1)[:, :k]
             take = lambda x: np.take_along_axis(x, order, 1).ravel()
-            out.append(pd.DataFrame({"query_id": take(query), "vec_id": take(ids[found]), "score": take(score)}))
+            out.append(pd.DataFrame({"query_id": take(query), "vec_id": take(every_id), "score": take(score)}))
         out = pd.concat(out)
         return out[out["score"] > -np.inf]
 
