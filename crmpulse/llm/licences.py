@@ -1,11 +1,12 @@
 """Licence notices in texts, by likeness to known templates.
 
 Texts and templates become lower-cased words of letters and digits.  Every
-line, every block of lines and the whole text is compared with the templates
-by Dice's coefficient over word bigrams: twice the common ones over the sum of
-both counts.  Two texts whose sizes differ too much can't reach the threshold,
+line, every block of lines, the whole text and every window of a template's
+size or somewhat more is compared with the templates by Dice's coefficient over
+word bigrams: twice the common ones over the sum of both counts.  Two texts whose sizes differ too much can't reach the threshold,
 which rules out most templates at once; a segment with too few bigrams of any
-template isn't compared at all.
+template isn't compared at all.  Where segments overlap, the one that explains
+most words wins, so that a whole licence beats a sentence it shares with others.
 """
 
 from __future__ import annotations
@@ -34,15 +35,43 @@ TEMPLATES = {
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     ],
-    "BSD-3-Clause": [
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-2.1": [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    ],
+    # The first sentence alone fits every BSD licence.
+    "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
+    "BSD-2-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"",
+    ],
+    "BSD-3-Clause": [
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.",
+    ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
 }
 
 
@@ -57,18 +86,46 @@ class LicenceMatcher:
                 grams = shingle_hashes(hash_words(plain_words(text)), 2)
                 self.templates.append((name, len(grams), Counter(grams.tolist())))
         self.known = np.unique(np.array([g for *_, grams in self.templates for g in grams], np.uint64))
-        self.sizes = [n for _, n, _ in self.templates]
+        self.grams = [np.array(sorted(grams), np.uint64) for *_, grams in self.templates]
 
-    def best(self, grams: np.ndarray) -> tuple[float, str] | None:
-        """The most similar template of a segment, by name among equals."""
-        n, found = len(grams), None
+    def alike(self, grams: np.ndarray) -> Iterator[tuple[str, float, int]]:
+        """Name, likeness and common bigrams of every template that a segment is similar to."""
+        n, counts = len(grams), None
         low, high = self.least / (2 - self.least) * n, (2 - self.least) / self.least * n
         for name, size, template in self.templates:
             if low <= size <= high:
-                value = 2 * (Counter(grams.tolist()) & template).total() / (n + size)
-                if value >= self.least and (found is None or value > found[0]):
-                    found = (value, name)
-        return found
+                counts = counts or Counter(grams.tolist())
+                common = (counts & template).total()
+                if 2 * common >= self.least * (n + size):
+                    yield name, 2 * common / (n + size), 3 * common - n - size
+
+    def windows(self, grams: np.ndarray) -> Iterator[tuple[str, float, int, int, int]]:
+        """Name, likeness, gain, first and last bigram of windows similar to a template, the best from every start.
+
+        Windows begin and end with a bigram of the template and count as at
+        least its size, so part of a notice doesn't pass for all of it.
+        """
+        hits = np.flatnonzero(contained(grams, self.known))
+        for (name, size, template), own in zip(self.templates, self.grams):
+            places = hits[contained(grams[hits], own)]
+            least, longest = int(np.ceil(self.least * size - 1e-9)), (2 - self.least) / self.least * size
+            if len(places) < least:
+                continue
+            near = places[least - 1 :] - places[: len(places) - least + 1] < longest
+            values, at = grams[places].tolist(), places.tolist()
+            for i in np.flatnonzero(near).tolist():
+                left, common, best = dict(template), 0, None
+                for j in range(i, len(at)):
+                    n = max(size, at[j] - at[i] + 1)
+                    if n > longest:
+                        break
+                    if left[values[j]]:
+                        left[values[j]] -= 1
+                        common += 1
+                        if 2 * common >= self.least * (n + size) and (best is None or 3 * common - n > best[2] + size):
+                            best = (name, 2 * common / (n + size), 3 * common - n - size, at[i], at[j])
+                if best:
+                    yield best
 
     def scan(self, text: str | None) -> list[tuple[str, float, int, int]]:
         """Licence, likeness, first line and end line of every notice; the best segment of those that overlap."""
@@ -79,25 +136,27 @@ class LicenceMatcher:
         hashes = hash_words([w for line in lines for w in line])
         if len(hashes) < 2:
             return []
-        known = np.concatenate(([0], np.cumsum(contained(shingle_hashes(hashes, 2), self.known))))
+        grams = shingle_hashes(hashes, 2)
+        known = np.concatenate(([0], np.cumsum(contained(grams, self.known))))
         if not known[-1]:
             return []
         segments = {(i, i + 1) for i, words in enumerate(lines) if words} | {(0, len(lines))}
         blank = [-1, *[i for i, words in enumerate(lines) if not words], len(lines)]
         segments |= {(a + 1, b) for a, b in zip(blank, blank[1:]) if b - a > 1}
-        found = []
+        found = [(-gain, -value, first, last + 2, name) for name, value, gain, first, last in self.windows(grams)]
         for a, b in segments:
-            first, last = starts[a], starts[b]
+            first, last = int(starts[a]), int(starts[b])
             n = last - first - 1
             # At best, all known bigrams are common to both and the template has no others.
-            if n > 0 and 2 * (common := known[last - 1] - known[first]) >= self.least * (n + common) and (best := self.best(shingle_hashes(hashes[first:last], 2))):
-                found.append((-best[0], a - b, a, b, best[1]))
-        taken, out = np.zeros(len(lines), bool), []
-        for value, _, a, b, name in sorted(found):
-            if not taken[a:b].any():
-                taken[a:b] = True
-                out.append((name, -value, a, b))
-        return sorted(out, key=lambda x: x[2])
+            if n > 0 and 2 * (common := known[last - 1] - known[first]) >= self.least * (n + common):
+                found += [(-gain, -value, first, last, name) for name, value, gain in self.alike(grams[first : last - 1])]
+        taken, out = np.zeros(len(hashes), bool), []
+        for _, value, first, last, name in sorted(found):
+            if not taken[first:last].any():
+                taken[first:last] = True
+                a, b = np.searchsorted(starts, (first, last - 1), side="right")
+                out.append((first, name, -value, int(a) - 1, int(b)))
+        return [notice for _, *notice in sorted(out)]
 
 
 def scan_licences(docs: DataFrame, templates: dict[str, list[str]] | None = None, least: float = 0.8) -> DataFrame:

@@ -20,6 +20,20 @@ def test_licences_are_found_in_lines_and_blocks_and_not_in_prose(spark):
                    9: ("MIT", [("MIT", 0, 1), ("CC-BY-4.0", 2, 3)])}
 
 
+def test_licences_in_mid_line_and_close_relatives(spark):
+    before, after = "word " * 30, " more" * 30
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {"MIT": TEMPLATES["MIT"][1], "GPL-2.0": gnu.format("General Public License", "2"), "GPL-3.0": gnu.format("General Public License", "3"),
+             "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"), "LGPL-3.0": gnu.format("Lesser General Public License", "3"),
+             "AGPL-3.0": gnu.format("Affero General Public License", "3"), "BSD-2-Clause": TEMPLATES.get("BSD-2-Clause", [""])[0],
+             "BSD-3-Clause": TEMPLATES["BSD-3-Clause"][-1], "Apache-2.0": "Licensed under the Apache License, Version 2.0"}
+    wrapped = {name: "\n".join(" ".join(t.split()[i:i + 7]) for i in range(0, len(t.split()), 7)) for name, t in texts.items()}
+    docs = [(i, before + t + after) for i, t in enumerate(texts.values())] + [(i + 100, f"{before}\n{t}\n{after}") for i, t in enumerate(wrapped.values())]
+    got = {r.doc_id: [n.licence for n in r.notices] for r in scan_licences(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {i + k: [name] for i, name in enumerate(texts) for k in (0, 100)}
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["http://a.NET/x", "https://www.Example.net/en/1?q", "https://example.net/de/", "http://example.com/de/5#a", "http://x.org/fr/", "http://x.net",
             "http://notnet/", "a/b://c.org/fr/?u=http://d.net/", None, "", "no scheme", "://", "http://sub.example.com/dex"]
