@@ -62,7 +62,7 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch, list_words):
     rng.shuffle(words)
     docs = [(i, rng.choice([" ", "-", "日", "1"]).join(words[i * 20:i * 20 + 20])) for i in range(len(words) // 20 + 1)]
     docs += [(9001, None), (9002, ""), (9003, "!! 12"), (9004, "ABÉZZ Abézz abÉzz aaaaa aaaaaa aaaaaaa " * 9), (9005, "x" * 50_000),
-             (9006, "chainaa " * 4 + "chainab " * 9 + "chainbb " * 20)]
+             (9007, "chainaa " * 4 + "chainab " * 9 + "chainbb " * 20)]
     df = spark.createDataFrame([(i, t, "clash", 1) for i, t in docs], "doc_id long, text string, word string, n long").repartition(3)
     got = rows(spellings.group_spellings(spellings.vocabulary(df, slip=7)))
     assert got == brute_force(docs, 7) and any(r[1] and r[2] != r[1] for r in got)
