@@ -107,7 +107,7 @@ def _packed(batches: Iterator[pa.RecordBatch], window: int, marks: np.ndarray, c
         yield rows
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_key_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Rows sorted by key, in tables that never cut a key."""
     held, size = [], 0
     for batch in batches:
@@ -120,7 +120,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         cut = int(np.searchsorted(keys, keys[-1]))
         if cut:
             yield table.slice(0, cut)
-        held = table.slice(cut).combine_chunks().to_batches()
+        held = table.slice(cut).combinewhole_key_chunks().to_batches()
         size = sum(b.nbytes for b in held)
     if held:
         yield pa.Table.from_batches(held)
@@ -161,7 +161,7 @@ def _repeated(packed: list[bytes | None], sure: np.ndarray, window: int) -> list
 
 def _judge(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[dict]:
     """Ranges of repeated windows in every document, from buckets sorted by key."""
-    for table in _chunks(batches):
+    for table in whole_key_chunks(batches):
         ids, first, size, known = (table.column(n).to_numpy() for n in ("doc_id", "first", "size", "known"))
         owners: dict[bytes, list[int]] = {}
         out = {"doc_id": [], "first": [], "last": []}
