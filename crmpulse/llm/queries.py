@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crmpulse.llm import languages, leaks, licences, near_copies, neighbours, repeats, secrets, tokens, urls
+from crmpulse.llm import corpus_order, languages, leaks, licences, near_copies, neighbours, repeats, secrets, tokens, urls
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -66,3 +66,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document."""
     return leaks.find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def text_without_earlier_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes or more that earlier documents hold."""
+    return corpus_order.remove_earlier_text(read(spark, data_dir, "documents"))

@@ -15,7 +15,6 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,35 +29,25 @@ LIST_WORDS = 2_000
 LETTERS = re.compile(rb"[a-z\xc0-\xff]+")
 
 
-def _count(batches: Iterator[pa.RecordBatch], slip: int) -> Iterator[dict]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Words of every batch with their counts."""
     for batch in batches:
-        counts: Counter[str] = Counter()
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+        counts: Counter[bytes] = Counter()
+        for text in batch.column("text"):
             # bytes.lower changes A-Z only, and a character outside Latin-1 becomes a question mark.
-            runs = Counter(LETTERS.findall((text.as_py() or "").encode("latin-1", "replace").lower()))
-            start = crc32(f"{doc_id}:".encode())
-            for run, n in runs.items():
-                word = run.decode("latin-1")
-                code = crc32(word.encode(), start)
-                if slip and code % slip == 0:
-                    at = code % len(word)
-                    word = word[:at] + word[at + 1 :]
-                counts[word] += n
-        yield {"word": list(counts), "n": list(counts.values())}
-
-
-def vocabulary(docs: DataFrame, slip: int = 0, letters: int = 5, times: int = 3) -> DataFrame:
+            counts.update(LETTERS.findall((text.as_py() or "").encode("latin-1", "replace").lower()))
+        yield {"word": [word.decode("latin-1") for word in counts], "n": list(counts.values())}
+
+
+def vocabulary(docs: DataFrame, letters: int = 5, times: int = 3) -> DataFrame:
     """word and n, its occurrences, of all words with enough ``letters`` that occur often enough.
 
     Words are runs of the letters A-Z, a-z and U+00C0 to U+00FF, with A-Z
-    lower-cased.  With ``slip``, one in that many pairs of document and word
-    loses a letter, as a test of how well variants are found: the pair's
-    CRC-32 says which pairs and which letter.  Null and empty texts have no
-    words; columns other than doc_id and text are ignored.
+    lower-cased.  Null and empty texts have no words; columns other than text
+    are ignored.
     """
     schema = pa.schema([("word", pa.string()), ("n", pa.int64())])
-    found = docs.select("doc_id", "text").mapInArrow(lambda b: by_batch(_count(b, slip), schema), "word string, n long")
+    found = docs.select("text").mapInArrow(lambda b: by_batch(_count(b), schema), "word string, n long")
     return found.where(F.length("word") >= letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= times)
 
 

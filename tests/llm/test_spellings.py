@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from zlib import crc32
 
 import pytest
 
@@ -20,14 +19,11 @@ def one_edit(a, b):
     return len(b) == len(a) + 1 and any(b[:k] + b[k + 1:] == a for k in range(len(b)))
 
 
-def brute_force(docs, slip, letters=5, times=3):
+def brute_force(docs, letters=5, times=3):
     n = Counter()
-    for i, text in docs:
+    for _, text in docs:
         for run in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
             word = "".join(c.lower() if c.isascii() else c for c in run)
-            h = crc32(f"{i}:{word}".encode())
-            if slip and h % slip == 0:
-                word = word[:h % len(word)] + word[h % len(word) + 1:]
             n[word] += 1
     words = {w: k for w, k in n.items() if len(w) >= letters and k >= times}
     near = {w: [v for v in words if one_edit(w, v)] for w in words}
@@ -64,8 +60,8 @@ def test_matches_a_comparison_of_all_pairs(spark, monkeypatch, list_words):
     docs += [(9001, None), (9002, ""), (9003, "!! 12"), (9004, "ABÉZZ Abézz abÉzz aaaaa aaaaaa aaaaaaa " * 9), (9005, "x" * 50_000),
              (9007, "chainaa " * 4 + "chainab " * 9 + "chainbb " * 20)]
     df = spark.createDataFrame([(i, t, "clash", 1) for i, t in docs], "doc_id long, text string, word string, n long").repartition(3)
-    got = rows(spellings.group_spellings(spellings.vocabulary(df, slip=7)))
-    assert got == brute_force(docs, 7) and any(r[1] and r[2] != r[1] for r in got)
+    got = rows(spellings.group_spellings(spellings.vocabulary(df)))
+    assert got == brute_force(docs) and any(r[1] and r[2] != r[1] for r in got)
 
 
 def test_one_edit_away_equals_the_definition_on_random_lists():
