@@ -4,6 +4,9 @@ import hashlib
 import random
 from collections import Counter
 
+import pyarrow as pa
+
+from crmpulse.llm import repeats
 from crmpulse.llm.repeats import remove_repeats
 
 
@@ -44,3 +47,12 @@ def test_finds_stretches_that_repeat_only_inside_one_document(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_chunks_of_sorted_rows_never_cut_a_key(monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK_BYTES", 100)
+    keys = [k for k in range(40) for _ in range(1 + k % 7)]
+    batches = [pa.RecordBatch.from_pydict({"key": pa.array(keys[i:i + 5], pa.int64())}) for i in range(0, len(keys), 5)]
+    chunks = [t.column("key").to_pylist() for t in repeats.whole_key_chunks(iter(batches))]
+    assert sum(chunks, []) == keys and len(chunks) > 5
+    assert all(a[-1] < b[0] for a, b in zip(chunks, chunks[1:]))
