@@ -18,6 +18,8 @@ corpus is a pair of ranks, and no string is ever written out or sorted itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpulse.llm.marks import mark_table, marked
-from crmpulse.llm.repeats import whole_key_chunks
 from crmpulse.llm.words import MIX, STEP, by_batch, hex_sha256, runs_of
 from crmpulse.session import WorkTables
 
 #: Bytes under the rolling hash; a searched string must be longer.
-GRAM = 20
+GRAM = 16
 #: Bytes of whole texts that are parsed at a time, at least one text.
 BLOCK_BYTES = 1 << 20
 #: Hashes that more texts have are common, which bounds the buckets.  On very large
 #: corpora the limit rises, so that the marks of common hashes stay sparse.
 COMMON_TEXTS, MOST_COMMON = 1_000, 1 << 24
+#: Surroundings in a bucket on average; those of one bucket are sorted together.
+BUCKET_TEXTS = 1 << 16
 LAST = np.uint64(np.iinfo(np.uint64).max)
 
 
@@ -110,13 +113,29 @@ def _triggers(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
         yield {"key": keys.view(np.int64), "n": counts}
 
 
-def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, common: np.ndarray) -> Iterator[dict]:
-    """Surroundings of triggers that several texts have: one row for equal ones, under the batch's first document.
+def pack(*columns: np.ndarray | bytes) -> tuple[bytes, int]:
+    """Columns as one compressed string, and its size before compression."""
+    data = b"".join(c if isinstance(c, bytes) else c.tobytes() for c in columns)
+    return pa.compress(data, codec="zstd", asbytes=True), len(data)
 
-    ``at`` is the trigger's place in ``around``, and ``firsts`` are the places
-    in the document where ``around`` starts.  Further documents of the batch
-    with the same surroundings have nothing new there; such stretches are
-    returned without ``around``, as places ``firsts[0]`` to ``at``.
+
+def unpack(packed: bytes, size: int, *columns: tuple[type, int]) -> list[np.ndarray]:
+    """Columns from a packed string, given their types and lengths; one more holds the bytes left."""
+    data, at, out = pa.decompress(packed, size, codec="zstd", asbytes=True), 0, []
+    for kind, length in columns:
+        out.append(np.frombuffer(data, kind, length, at))
+        at += out[-1].nbytes
+    return [*out, np.frombuffer(data, np.uint8, offset=at)]
+
+
+def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, common: np.ndarray, buckets: int) -> Iterator[dict]:
+    """Surroundings of triggers that several texts have, packed by bucket.
+
+    Equal surroundings are sent once for a batch, under its first document:
+    doc_id, the trigger's place in them, their size, how often the document
+    holds them and at which places.  Further documents of the batch with the
+    same surroundings have nothing new there; such stretches are sent as
+    documents and places, with ``texts`` zero.
     """
     for batch in batches:
         classes: dict[tuple[bytes, int], int] = {}
@@ -145,7 +164,7 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
             first, stop, trigger, key = starts[edge][sent], starts[ends - 1][sent] + 1, trigger[edge][sent], key[edge][sent]
             owner = np.searchsorted(bounds, first, "right") - 1
             raw, which = data.tobytes(), np.empty(len(first), np.int64)
-            for i, (a, b, t, k) in enumerate(zip(first.tolist(), (stop + length - 1).tolist(), (trigger - first).tolist(), key.view(np.int64).tolist())):
+            for i, (a, b, t, k) in enumerate(zip(first.tolist(), (stop + length - 1).tolist(), (trigger - first).tolist(), key.tolist())):
                 around = raw[a:b], t
                 at = classes.setdefault(around, len(keys))
                 if at == len(keys):
@@ -155,6 +174,12 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
         if not keys:
             continue
         which, doc, first, stop = map(np.concatenate, zip(*parts))
+        bucket = (np.array(keys, np.uint64) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        bucket, known = bucket[order], list(classes)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        which = place[which]
         least = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(least, which, doc)
         later = doc > least[which]
@@ -162,12 +187,18 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
         doc_l, first_l, stop_l = doc[later], first[later], stop[later]
         begins = (doc_l[1:] != doc_l[:-1]) | (first_l[1:] != stop_l[:-1])
         begin, end = np.flatnonzero(np.append(True, begins)[: len(doc_l)]), np.flatnonzero(np.append(begins, True)[: len(doc_l)])
-        order = np.argsort(which[~later], kind="stable")
-        counts = np.bincount(which, ~later, len(keys)).astype(np.int64)
-        lists = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(first[~later][order], pa.int32()))
-        yield {"key": np.array(keys), "doc_id": least, "around": [a for a, _ in classes], "at": [t for _, t in classes], "firsts": lists}
-        yield {"key": doc_l[begin] * 0x9E3779B1 + first_l[begin], "doc_id": doc_l[begin], "around": [None] * len(begin), "at": stop_l[end],
-               "firsts": pa.ListArray.from_arrays(pa.array(np.arange(len(begin) + 1), pa.int32()), pa.array(first_l[begin], pa.int32()))}
+        packed = [(int(bucket[0]), 0, len(begin), *pack(doc_l[begin], first_l[begin].astype(np.int32), stop_l[end].astype(np.int32)))]
+        held = np.argsort(which[~later], kind="stable")
+        firsts = first[~later][held].astype(np.int32)
+        times = np.bincount(which, ~later, len(keys)).astype(np.int32)
+        values = np.concatenate(([0], np.cumsum(times)))
+        cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            texts, triggers = zip(*(known[i] for i in order[a:b].tolist()))
+            sizes = np.fromiter(map(len, texts), np.int32, b - a)
+            packed.append((int(bucket[a]), b - a, int(values[b] - values[a]),
+                           *pack(least[a:b], np.array(triggers, np.int32), sizes, times[a:b], firsts[values[a] : values[b]], b"".join(texts))))
+        yield dict(zip(("bucket", "texts", "places", "packed", "size"), zip(*packed)))
 
 
 def _sorted_rows(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -180,11 +211,8 @@ def _sorted_rows(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, step
     return order, np.where(differ.any(1), differ.argmax(1), width)
 
 
-def earlier_strings(around: pa.Array, at: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """For every row and start in ``around``, whether a smaller document has the string too."""
-    around = around.cast(pa.large_binary())
-    bounds = np.frombuffer(around.buffers()[1], np.int64)[around.offset : around.offset + len(around) + 1]
-    flat = np.frombuffer(around.buffers()[2], np.uint8)
+def earlier_strings(flat: np.ndarray, bounds: np.ndarray, at: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
+    """For every surroundings, which lie in ``flat`` between ``bounds``, and every start in them, whether a smaller document has the string too."""
     n, starts = len(docs), np.diff(bounds) - length + 1
     trigger = bounds[:-1] + at
     phrases, shared_phrase = _sorted_rows(flat, trigger - 1, at, -1, length)
@@ -209,25 +237,25 @@ def earlier_strings(around: pa.Array, at: np.ndarray, docs: np.ndarray, length:
 
 def _judge(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[dict]:
     """Places of each document, first to last (exclusive), where strings start that smaller documents have."""
-    for table in whole_key_chunks(batches):
-        table = table.combine_chunks()
-        sure = pc.is_null(table.column("around"))
-        known = table.filter(sure)
-        yield {"doc_id": known.column("doc_id"), "first": pc.list_flatten(known.column("firsts")), "last": known.column("at")}
-        rows = table.filter(pc.invert(sure)).combine_chunks()
-        if not len(rows):
+    rows = (row for batch in batches for row in zip(*(batch.column(c).to_pylist() for c in ("bucket", "texts", "places", "packed", "size"))))
+    for _, bucket in groupby(rows, itemgetter(0)):
+        parts = []
+        for _, texts, places, packed, size in bucket:
+            if texts:
+                parts.append(unpack(packed, size, (np.int64, texts), (np.int32, texts), (np.int32, texts), (np.int32, texts), (np.int32, places)))
+            else:
+                doc, first, last, _ = unpack(packed, size, (np.int64, places), (np.int32, places), (np.int32, places))
+                yield {"doc_id": doc, "first": first, "last": last}
+        if not parts:
             continue
-        docs = rows.column("doc_id").to_numpy()
-        flags = earlier_strings(rows.column("around").chunk(0), rows.column("at").to_numpy().astype(np.int64), docs, length)
+        docs, at, sizes, times, firsts, flat = map(np.concatenate, zip(*parts))
+        flags = earlier_strings(flat, np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), at.astype(np.int64), docs, length)
         width = flags.shape[1]
         begin, end = runs_of(flags.ravel())
         row = begin // width
-        firsts = rows.column("firsts").chunk(0)
-        edges = firsts.offsets.to_numpy().astype(np.int64)
-        values = firsts.values.to_numpy()
-        times = (edges[1:] - edges[:-1])[row]
-        pick = np.repeat(edges[row] - np.cumsum(times) + times, times) + np.arange(times.sum())
-        base = values[pick]
+        ends = np.cumsum(times, dtype=np.int64)
+        times = times[row]
+        base = firsts[np.repeat(ends[row] - np.cumsum(times), times) + np.arange(times.sum())]
         yield {"doc_id": np.repeat(docs[row], times), "first": base + np.repeat(begin - row * width, times), "last": base + np.repeat(end - row * width, times)}
 
 
@@ -259,10 +287,11 @@ def earlier_places(docs: DataFrame, length: int) -> DataFrame:
     total = counts.agg(F.sum("n")).first()[0] or 0
     common = counts.where(F.col("n") > max(COMMON_TEXTS, total // MOST_COMMON))
     shared = spark.sparkContext.broadcast((mark_table(counts), mark_table(common)))
-    schema = pa.schema([("key", pa.int64()), ("doc_id", pa.int64()), ("around", pa.binary()), ("at", pa.int32()), ("firsts", pa.list_(pa.int32()))])
-    parsed = docs.mapInArrow(lambda b: by_batch(_parse(b, length, *shared.value), schema), "key long, doc_id long, around binary, at int, firsts array<int>")
+    buckets = total // BUCKET_TEXTS + 1
+    schema = pa.schema([("bucket", pa.int64()), ("texts", pa.int32()), ("places", pa.int32()), ("packed", pa.binary()), ("size", pa.int32())])
+    parsed = docs.mapInArrow(lambda b: by_batch(_parse(b, length, *shared.value, buckets), schema), "bucket long, texts int, places int, packed binary, size int")
     places = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32())])
-    return parsed.repartition("key").sortWithinPartitions("key").mapInArrow(
+    return parsed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         lambda b: by_batch(_judge(b, length), places), "doc_id long, first int, last int")
 
 

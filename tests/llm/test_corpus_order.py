@@ -47,6 +47,7 @@ def result(df):
 def test_matches_a_plain_search(spark, monkeypatch, common):
     docs = made_up(3, 400)
     monkeypatch.setattr(corpus_order, "COMMON_TEXTS", common)
+    monkeypatch.setattr(corpus_order, "BUCKET_TEXTS", 100)
     df = spark.createDataFrame([(i, t, "clash", 1) for i, t in docs], "doc_id long, text string, key string, at int").repartition(5)
     assert result(remove_earlier_text(df)) == brute_force(docs, 50)
 
