@@ -61,6 +61,7 @@ def hex_sha256(data: bytes) -> str:
 def by_batch(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Record batches from dictionaries of columns, without the empty ones."""
     for columns in rows:
-        batch = pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+        arrays = [c if isinstance(c := columns[f.name], pa.Array) else pa.array(c, f.type) for f in schema]
+        batch = pa.RecordBatch.from_arrays(arrays, schema=schema)
         if batch.num_rows:
             yield batch

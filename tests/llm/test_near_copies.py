@@ -47,3 +47,18 @@ def test_matches_brute_force_on_copies_and_odd_texts(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_an_original_stays_with_all_its_edited_copies(spark):
+    rng = random.Random(9)
+    original = [f"w{i}" for i in range(200)]
+    docs = [(0, " ".join(original))]
+    for i in range(1, 1501):
+        copy = list(original)
+        for at in rng.sample(range(0, 200, 2), 9):
+            copy[at] = f"x{i}_{at}"
+        docs.append((i, " ".join(copy)))
+    docs += [(5000 + i, " ".join(f"y{i}_{k}" for k in range(200))) for i in range(50)]
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(4)
+    groups = {r.doc_id: r.component_id for r in near_copy_groups(df).collect()}
+    assert groups == {i: 0 if i < 5000 else i for i, _ in docs}
