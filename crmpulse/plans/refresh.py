@@ -2,12 +2,15 @@
 
 Outputs are written per numbered run under ``<out_dir>/run=<n>/<layer>/<table>``.
 A table counts as finished when Spark's commit marker (``_SUCCESS``) is
-present, and a run when its ``_COMPLETE`` marker is.  An unfinished run is
-resumed without rebuilding finished tables; after a complete one, the next run
-rebuilds everything into a fresh folder.  ``published_table`` opens a table of
-the last complete run in any session; in the session of the run, each table is
-also a temporary view under its own name once its write has committed.
-Nothing is ever deleted: old runs stay until retention removes them.
+present, and a run when its ``_COMPLETE`` marker is.  Every run records the raw
+files and the clock reading that it began with.  An unfinished run of the same
+job is resumed with these, without rebuilding finished tables, so all its tables
+show one state of the raw exports; after a complete one, the next run
+reads the exports as they are then.  ``published_table`` opens the latest complete
+version of a table, whichever job wrote it, in any session; in the session of a
+staging or full refresh, each table is also a temporary view under its own name once
+its write has committed.  Nothing is ever deleted: old runs stay until retention
+removes them.
 
 Every table after staging reads the typed staging written in the same run,
 and every downstream table reads its upstream tables back from storage, so
@@ -40,16 +43,31 @@ STORED_ALIASES = {
 }
 
 
-def run_to_write(spark: SparkSession, out_dir: str) -> str:
-    """The folder of the last run if it is unfinished, to resume it, else of a new run.
+RUN_SCHEMA = "job string, raw_dir string, as_of string, raw_table string, files array<string>"
 
-    Runs are numbered, so a rerun after a complete one always reads the raw
-    tables anew, whatever its parameters.
+
+def open_run(spark: SparkSession, job: str, raw_dir: str, out_dir: str, as_of: datetime | str | None = None,
+             resume: bool = True) -> tuple[str, RawTables, datetime]:
+    """The folder, raw tables and clock reading of the job's last run if it was stopped, else of a new run.
+
+    A stopped run is left behind if it read another folder, or if another ``as_of`` is asked for.
     """
+    out_dir = out_dir.rstrip("/")
     runs = run_numbers(spark, out_dir)
-    if runs and not _exists(spark, f"{out_dir}/run={runs[-1]}/_COMPLETE"):
-        return f"{out_dir}/run={runs[-1]}"
-    return f"{out_dir}/run={runs[-1] + 1 if runs else 1}"
+    for run in reversed(runs if resume else []):
+        run_dir = f"{out_dir}/run={run}"
+        begun = spark.read.schema(RUN_SCHEMA).parquet(f"{run_dir}/_begun").collect() if _exists(spark, f"{run_dir}/_begun/_SUCCESS") else []
+        if not begun or begun[0].job != job:
+            continue
+        same = begun[0].raw_dir == raw_dir and (as_of is None or begun[0].as_of == resolve_as_of(as_of).isoformat())
+        if same and not _exists(spark, f"{run_dir}/_COMPLETE"):
+            return run_dir, RawTables(spark, raw_dir, files={r.raw_table: r.files for r in begun}), resolve_as_of(begun[0].as_of)
+        break
+    run_dir = f"{out_dir}/run={runs[-1] + 1 if runs else 1}"
+    raw, as_of = RawTables(spark, raw_dir, fixed=True), resolve_as_of(as_of)
+    rows = [(job, raw_dir, as_of.isoformat(), table, files) for table, files in raw.files().items()]
+    spark.createDataFrame(rows, RUN_SCHEMA).coalesce(1).write.parquet(f"{run_dir}/_begun")
+    return run_dir, raw, as_of
 
 
 def run_numbers(spark: SparkSession, out_dir: str) -> list[int]:
@@ -61,12 +79,12 @@ def run_numbers(spark: SparkSession, out_dir: str) -> list[int]:
 
 
 def published_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """A table of the last complete run, by name, in any session."""
+    """The latest complete version of a table, by name, in any session."""
     out_dir = out_dir.rstrip("/")
     for run in reversed(run_numbers(spark, out_dir)):
         run_dir = f"{out_dir}/run={run}"
         if _exists(spark, f"{run_dir}/_COMPLETE"):
-            for layer in ("staging", *[layer for layer, _ in LAYERS]):
+            for layer in ("staging", *[layer for layer, _ in LAYERS], "tables"):
                 if _exists(spark, f"{run_dir}/{layer}/{name}/_SUCCESS"):
                     return spark.read.parquet(f"{run_dir}/{layer}/{name}")
     raise ValueError(f"no complete run in {out_dir} has a table {name}")
@@ -141,8 +159,7 @@ def staging_refresh(spark: SparkSession, raw_dir: str, out_dir: str) -> DataFram
     the number of landed rows of the raw table and stream the table reads.
     """
     use_utc(spark)
-    run_dir = run_to_write(spark, out_dir.rstrip("/"))
-    raw = RawTables(spark, raw_dir, fixed=True)
+    run_dir, raw, _ = open_run(spark, "staging_refresh", raw_dir, out_dir)
     rows = run_staging(spark, raw, f"{run_dir}/staging", run_dir)
     sources = _source_rows(raw)
     _append_line(spark, run_dir, "_COMPLETE")
@@ -160,9 +177,7 @@ def full_refresh(spark: SparkSession, raw_dir: str, out_dir: str, as_of: datetim
     a new one begins.  ``published_table`` opens the results in later sessions.
     """
     use_utc(spark)
-    as_of = resolve_as_of(as_of)
-    run_dir = run_to_write(spark, out_dir.rstrip("/"))
-    raw = RawTables(spark, raw_dir, fixed=True)
+    run_dir, raw, as_of = open_run(spark, "full_refresh", raw_dir, out_dir, as_of)
     staged_dir = f"{run_dir}/staging"
     report = [("staging", n, c) for n, c in run_staging(spark, raw, staged_dir, run_dir).items()]
 
@@ -189,26 +204,12 @@ USUAL_TABLES = (
 )
 
 
-def stored_versions(spark: SparkSession, out_dir: str, name: str) -> list[int]:
-    """Numbers of a table's stored versions, complete or not."""
-    return run_numbers(spark, f"{out_dir.rstrip('/')}/{name}")
-
-
-def stored_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The last complete version of a table that ``table_refresh`` stored, in any session."""
-    folder = f"{out_dir.rstrip('/')}/{name}"
-    for version in reversed(stored_versions(spark, out_dir, name)):
-        if _exists(spark, f"{folder}/run={version}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/run={version}")
-    raise ValueError(f"{out_dir} has no complete table {name}")
-
-
 def table_refresh(spark: SparkSession, raw_dir: str, out_dir: str, table_names: Iterable[str] = USUAL_TABLES,
                   as_of: datetime | str | None = None) -> DataFrame:
     """Rebuild the named tables from the raw exports as they are now; report rows per table.
 
-    Each is written as a new version beside the old one, which readers see
-    until the new one is complete.  Named tables that others build on are read
+    They are written as a run of their own beside earlier ones, which readers
+    see until all new tables are complete.  Named tables that others build on are read
     back instead of computed again.  An unknown name raises before any write.
     """
     published = [*STAGING, *[name for _, names in LAYERS for name in names]]
@@ -216,11 +217,12 @@ def table_refresh(spark: SparkSession, raw_dir: str, out_dir: str, table_names:
     if unknown := wanted - set(published):
         raise ValueError(f"unknown tables: {', '.join(sorted(unknown))}")
     use_utc(spark)
-    catalog = Catalog(ParsedStaging(RawTables(spark, raw_dir, fixed=True)), as_of)
+    run_dir, raw, as_of = open_run(spark, "table_refresh", raw_dir, out_dir, as_of, resume=False)
+    catalog = Catalog(ParsedStaging(raw), as_of)
     report = []
     for name in [n for n in published if n in wanted]:
-        version = max(stored_versions(spark, out_dir, name), default=0) + 1
-        table = write_table(spark, lambda: catalog.table(name), f"{out_dir.rstrip('/')}/{name}/run={version}")
+        table = write_table(spark, lambda: catalog.table(name), f"{run_dir}/tables/{name}")
         (catalog.staging if name in STAGING else catalog)._memo[name] = table
         report.append((name, table.count()))
+    _append_line(spark, run_dir, "_COMPLETE")
     return spark.createDataFrame(report, "table_name string, row_count bigint")

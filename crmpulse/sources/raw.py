@@ -10,6 +10,7 @@ never inferred, so a scan reads exactly the columns a plan needs.
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,16 +52,25 @@ class RawTables:
     ``base`` may be any Hadoop-compatible path (local folder, object store).
     Each table is stored as ``<base>/<table>.parquet``.  With ``fixed``, the
     files of all tables are listed once, now: whatever lands later is left out
-    of every read.
+    of every read.  With ``files``, a listing from :meth:`files`, the tables
+    are read as they were when it was made.
     """
 
-    def __init__(self, spark: SparkSession, base: str, fixed: bool = False):
+    def __init__(self, spark: SparkSession, base: str, fixed: bool = False, files: dict[str, list[str]] | None = None):
         self.spark = spark
         self.base = base.rstrip("/")
         self.listed: dict[str, DataFrame] = {}
-        if fixed:
+        if files is not None:
+            for t, paths in files.items():
+                schema = envelope_schema(t)
+                self.listed[t] = spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+        elif fixed:
             self.listed = {t: self.table(t) for t in RAW_TABLES}
 
+    def files(self) -> dict[str, list[str]]:
+        """Paths of all files of every table."""
+        return {t: [unquote(f) for f in self.table(t).inputFiles()] for t in RAW_TABLES}
+
     def path(self, table: str) -> str:
         return f"{self.base}/{table}.parquet"
 

@@ -10,7 +10,7 @@ import pytest
 from crmpulse.operators.ranking import group_medians
 from crmpulse.plans import journeys, revenue
 from crmpulse.plans.catalog import Catalog
-from crmpulse.plans.refresh import stored_table, table_refresh
+from crmpulse.plans.refresh import published_table, table_refresh
 from crmpulse.queries import relationship_checks
 from crmpulse.sources.raw import RAW_TABLES, envelope_schema
 
@@ -138,11 +138,11 @@ def test_named_tables_are_replaced_with_what_has_landed(spark, sf_small):
     with pytest.raises(ValueError, match="nonsense"):
         table_refresh(spark, base, out, ["current_contacts", "nonsense"], AS_OF)
     with pytest.raises(ValueError):
-        stored_table(spark, out, "current_contacts")
+        published_table(spark, out, "current_contacts")
     names = ["stage_contacts", "current_contacts", "stage_contacts"]
     before = {r.table_name: r.row_count for r in table_refresh(spark, base, out, names, AS_OF).collect()}
     again = spark.read.parquet(f"{sf_small}/raw_contacts.parquet")
     again.write.mode("append").parquet(f"{base}/raw_contacts.parquet")
     after = {r.table_name: r.row_count for r in table_refresh(spark, base, out, names, AS_OF).collect()}
     assert after == {"stage_contacts": 2 * before["stage_contacts"], "current_contacts": before["current_contacts"]}
-    assert stored_table(spark.newSession(), out, "stage_contacts").count() == after["stage_contacts"]
+    assert published_table(spark.newSession(), out, "stage_contacts").count() == after["stage_contacts"]
