@@ -18,7 +18,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crmpulse.plans import activity, current, journeys, marketing, revenue, sales, support
+from crmpulse.plans import activity, current, journeys, lifecycles, marketing, revenue, sales, support
 from crmpulse.plans.staging import (
     RAW_BRIDGES, STAGING, bridge_from_raw, build_staged, owner_rows, parsed_engagements,
 )
@@ -309,6 +309,15 @@ class Catalog:
     def _build_ticket_backlog_daily(self):
         return journeys.ticket_backlog_daily(self._s("stage_tickets"), self._s("stage_ticket_stages"), self.as_of)
 
+    def _build_engagement_contact_state(self):
+        return lifecycles.engagement_contact_state(self["engagement_links"], self._s("stage_contacts"))
+
+    def _build_deal_closing_curve(self):
+        return lifecycles.deal_closing_curve(self._s("stage_deals"), self.as_of)
+
+    def _build_likely_duplicates(self):
+        return lifecycles.likely_duplicates(self["contact_rows"], self._s("stage_companies"))
+
     # ---------------------------------------------------------- support
 
     def _build_contact_ticket_rollup(self):

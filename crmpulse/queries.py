@@ -402,6 +402,21 @@ def table_refresh(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
     return run_refresh(spark, raw_dir, out_dir or new_work_dir(spark, "tables"), names, as_of)
 
 
+def engagement_contact_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Owner and lifecycle stage of every engaged contact at the time of the engagement."""
+    return _table(spark, raw_dir, "engagement_contact_state")
+
+
+def deal_closing_curve(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Share of each pipeline's deals still open after so many days, open deals counted fairly."""
+    return _table(spark, raw_dir, "deal_closing_curve", as_of)
+
+
+def likely_duplicates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Contacts and companies that were probably entered twice, despite typing errors."""
+    return _table(spark, raw_dir, "likely_duplicates")
+
+
 def deal_stage_durations(spark: SparkSession, raw_dir: str, as_of: datetime | str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Days every deal spent in each pipeline stage; writes a summary per stage under ``<out_dir>/summary``."""
