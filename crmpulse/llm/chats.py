@@ -44,12 +44,22 @@ def unescape(text: str) -> str:
 
 
 class PartVisitor:
-    """Flattens the parts of one turn, in order, into ``content`` and ``attachments``."""
+    """Flattens the parts of one turn, in order, into text and ``attachments``.
+
+    An attachment without an extent expands to no tokens.
+    """
 
     def __init__(self):
-        self.content: list[str] = []
+        self.done: list[str] = []
+        self.text: list[str] = []
         self.attachments: list[dict] = []
 
+    def content(self) -> str:
+        """All parts so far.  Neighbouring texts are escaped as one, as a control string may span them."""
+        self.done.append(escape("".join(self.text)))
+        self.text = []
+        return "".join(self.done)
+
     def visit(self, part: dict) -> None:
         handler = getattr(self, f"visit_{part['kind']}", None)
         if handler is None:
@@ -57,21 +67,21 @@ class PartVisitor:
         handler(part)
 
     def visit_text(self, part: dict) -> None:
-        self.content.append(escape(part["text"] or ""))
+        self.text.append(part["text"] or "")
 
     def visit_image(self, part: dict) -> None:
-        width, height = part["extent"]
+        width, height = part["extent"] or (0, 0)
         self.attach(part, math.ceil(width / PATCH) * math.ceil(height / PATCH))
 
     def visit_audio(self, part: dict) -> None:
-        self.attach(part, math.ceil(part["extent"][0] * TOKENS_PER_SECOND))
+        self.attach(part, math.ceil((part["extent"] or (0,))[0] * TOKENS_PER_SECOND))
 
     def visit_document(self, part: dict) -> None:
-        self.attach(part, math.ceil(part["extent"][0]) * TOKENS_PER_PAGE)
+        self.attach(part, math.ceil((part["extent"] or (0,))[0]) * TOKENS_PER_PAGE)
 
     def attach(self, part: dict, tokens: int) -> None:
         self.attachments.append({"kind": part["kind"], "reference": part["reference"], "tokens": tokens})
-        self.content.append(f"<{part['kind']}#{len(self.attachments)}>")
+        self.done = [self.content(), f"<{part['kind']}#{len(self.attachments)}>"]
 
 
 def format_turns(conversations: DataFrame) -> DataFrame:
@@ -93,7 +103,7 @@ def format_turns(conversations: DataFrame) -> DataFrame:
                 visitor = PartVisitor()
                 for part in own if own is not None else [{"kind": "text", "text": text}]:
                     visitor.visit(part)
-                head, content = f"{OPEN}{escape(role or '')}{CLOSE}", "".join(visitor.content)
+                head, content = f"{OPEN}{escape(role or '')}{CLOSE}", visitor.content()
                 out["formatted"].append(head + content + END)
                 out["loss_start"].append(len(head))
                 out["loss_end"].append(len(head) + len(content) * (role == "assistant"))
