@@ -2,17 +2,23 @@
 
 Known forms are found by pattern.  For the rest, every long run of letters and
 digits is taken as a value in the narrowest encoding that fits, and a battery
-of tests asks whether its characters look drawn at random: a chi-squared test
-of a uniform alphabet, a runs test, and serial correlation.  Long strings give
-such tests more power than short ones, so for each class of lengths the
-Benjamini-Hochberg rule decides over all documents which strings are shown not
-to be random.  What remains is a secret.
+of tests asks whether its characters look drawn at random: chi-squared tests of a
+uniform alphabet, letter by letter and by groups that words use unevenly, a runs
+test, and serial correlation.
+
+P-values of random strings are spread evenly, those of words and names lie near
+zero.  So the high ones tell how many random strings there are, and what exceeds
+their even spread is ordinary.  Long strings give the tests more power than short
+ones; for each class of lengths the limit is the lowest p-value that keeps ordinary
+strings to a small share of those reported.
 
 Everything is built from SQL functions and stays in the JVM.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,10 +43,18 @@ ENCODINGS = (
     ("^[A-Za-z0-9_-]+$", UPPER + LOWER + DIGITS + "-_"),
     ("^[A-Za-z0-9+/]+$", UPPER + LOWER + DIGITS + "+/"),
 )
-#: Share of wrongly rejected strings among those shown not to be random.
+#: Letters that make up most of words and names.
+FREQUENT = "acdeilmnoprstu"
+#: Groups of characters: frequent and rare letters, small and capital, and all others.
+GROUPED = LOWER + UPPER + DIGITS + "+/-_"
+GROUPS = "".join("1" if c in FREQUENT else "2" if c in LOWER else "3" if c.lower() in FREQUENT else "4" if c in UPPER else "5" for c in GROUPED)
+#: Share of ordinary strings among those reported as random.
 FALSE_DISCOVERIES = 0.05
-#: Tenths of the negative logarithm of a p-value are counted up to this one.
-LAST_BIN = 500
+#: Tenths of the negative logarithm of a p-value.  Strings from this bin on (p below 0.01) are never
+#: reported, and those before the second (p above a half) are taken as random.
+LAST_BIN, SURE_BIN = 46, 7
+#: Matches whose places are added up at a time.
+BLOCK = 128
 MASK = "[SECRET]"
 
 
@@ -56,7 +70,15 @@ def located(text: Column, pattern: str) -> Column:
         end = start + F.length(step["match"])
         return F.struct(end.alias("at"), F.concat(seen["out"], F.array(F.struct(start.alias("start"), end.alias("end"), step["match"].alias("match")))).alias("out"))
 
-    return F.when(F.size(found) > 0, F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("out")), add, lambda s: s["out"])).otherwise(none)
+    def join(seen: Column, block: Column) -> Column:
+        moved = F.transform(block["out"], lambda s: F.struct((s["start"] + seen["at"]).alias("start"), (s["end"] + seen["at"]).alias("end"), s["match"].alias("match")))
+        return F.struct((seen["at"] + block["at"]).alias("at"), F.concat(seen["out"], F.array(moved)).alias("out"))
+
+    # Places are first added up within blocks, so that no long array grows match by match.
+    first = F.struct(F.lit(0).alias("at"), none.alias("out"))
+    blocks = F.transform(F.sequence(F.lit(1), F.size(found), F.lit(BLOCK)), lambda i: F.aggregate(F.slice(steps, i, F.lit(BLOCK)), first, add))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start: int, end: int, match: string>>>").alias("out"))
+    return F.when(F.size(found) > 0, F.aggregate(blocks, empty, join, lambda s: F.flatten(s["out"]))).otherwise(none)
 
 
 def known_form(text: Column, rank: int) -> Column:
@@ -82,27 +104,34 @@ WITH_ALPHABET = f"""transform(filter(_runs, s -> s.match rlike '[0-9]' and s.mat
     s -> struct(s.start, s.end, rtrim('=', s.match) as value, case {
         " ".join(f"when rtrim('=', s.match) rlike '{pattern}' then '{letters}'" for pattern, letters in ENCODINGS)} end as alphabet))"""
 #: counts of characters, of those in the alphabet's upper half, of changes between halves, and places in the alphabet:
-WITH_COUNTS = """transform(filter(_runs, s -> s.alphabet is not null), s -> struct(s.start, s.end,
+WITH_COUNTS = f"""transform(filter(_runs, s -> s.alphabet is not null), s -> struct(s.start, s.end,
     cast(length(s.value) as double) as n, cast(length(s.alphabet) as double) as k,
     aggregate(split(s.alphabet, ''), 0D, (sum, c) -> sum + power(length(s.value) - length(replace(s.value, c, '')), 2)) as squares,
+    translate(s.value, '{GROUPED}', '{GROUPS}') as groups, translate(s.alphabet, '{GROUPED}', '{GROUPS}') as sizes,
     translate(s.value, s.alphabet, concat(repeat('0', length(s.alphabet) div 2), repeat('1', length(s.alphabet) div 2))) as halves,
     transform(split(s.value, ''), c -> cast(instr(s.alphabet, c) as double)) as places))"""
 WITH_MEANS = """transform(_runs, s -> struct(s.start, s.end, s.n, s.k, s.squares,
+    aggregate(array('1', '2', '3', '4', '5'), 0D, (sum, g) -> sum + coalesce(try_divide(
+        power(s.n - length(replace(s.groups, g, '')) - s.n * (s.k - length(replace(s.sizes, g, ''))) / s.k, 2),
+        s.n * (s.k - length(replace(s.sizes, g, ''))) / s.k), 0D)) as apart,
+    cast(size(filter(array('1', '2', '3', '4', '5'), g -> contains(s.sizes, g))) - 1 as double) as free,
     cast(length(replace(s.halves, '0', '')) as double) as ones,
     (2 * s.n - length(replace(s.halves, '01', '')) - length(replace(s.halves, '10', ''))) / 2 as turns,
     aggregate(s.places, cast(array(0) as array<double>), (sum, y) -> array(sum[0] + y), sum -> transform(s.places, x -> x - sum[0] / s.n)) as centred))"""
 #: standard normal scores of the chi-squared (by Wilson and Hilferty), runs and serial-correlation tests:
 WITH_SCORES = """transform(_runs, s -> struct(s.start, s.end, s.n,
     (power((s.k / s.n * s.squares - s.n) / (s.k - 1), 1 / 3D) - 1 + 2 / (9 * (s.k - 1))) / sqrt(2 / (9 * (s.k - 1))) as uneven,
+    (power(s.apart / s.free, 1 / 3D) - 1 + 2 / (9 * s.free)) / sqrt(2 / (9 * s.free)) as wordy,
     coalesce(try_divide(abs(s.turns - 2 * s.ones * (s.n - s.ones) / s.n),
         sqrt(greatest(0D, 2 * s.ones * (s.n - s.ones) / s.n * (2 * s.ones * (s.n - s.ones) / s.n - 1) / (s.n - 1)))), 12D) as runs,
     coalesce(try_divide(abs(aggregate(zip_with(s.centred, slice(s.centred, 2, size(s.centred)), (x, y) -> coalesce(x * y, 0D)), 0D, (sum, x) -> sum + x)),
         aggregate(s.centred, 0D, (sum, x) -> sum + x * x)) * sqrt(s.n), 12D) as serial))"""
-#: the sum of the negative logarithms of their p-values, and Fisher's combination of the three as a bin.
+#: the sum of the negative logarithms of their p-values, and Fisher's combination of the four as a bin.
 WITH_LOGS = f"""transform(_runs, s -> struct(s.start, s.end, s.n, -ln(if(s.uneven >= 0, {upper_tail("abs(s.uneven)")}, 1 - {upper_tail("abs(s.uneven)")}))
+    - ln(if(s.wordy >= 0, {upper_tail("abs(s.wordy)")}, 1 - {upper_tail("abs(s.wordy)")}))
     - ln(least(1D, 2 * {upper_tail("s.runs")})) - ln(least(1D, 2 * {upper_tail("s.serial")})) as x))"""
 WITH_BIN = f"""transform(_runs, s -> struct(s.start, s.end, cast(floor(log2(s.n)) as int) as size_class,
-    cast(least(floor(10 * (s.x - ln(1 + s.x + s.x * s.x / 2))), {LAST_BIN}) as int) as bin))"""
+    cast(least(floor(10 * (s.x - ln(1 + s.x + s.x * s.x / 2 + s.x * s.x * s.x / 6))), {LAST_BIN}) as int) as bin))"""
 
 
 def with_tested_strings(docs: DataFrame) -> DataFrame:
@@ -113,17 +142,20 @@ def with_tested_strings(docs: DataFrame) -> DataFrame:
     return docs
 
 
-def rejection_bins(docs: DataFrame) -> dict[int, int]:
-    """For each length class, the first bin of p-values that the false-discovery rule rejects over all documents.
+def ordinary_bins(docs: DataFrame) -> dict[int, int]:
+    """For each length class, the first bin of p-values whose strings are not reported, found over all documents.
 
     Only counts per class and bin, a table of fixed size, leave the executors.
     """
     strings = with_tested_strings(docs.select("text")).select(F.inline("_runs"))
     counts = strings.groupBy("size_class", "bin").count()
-    extreme = Window.partitionBy("size_class").orderBy(F.desc("bin"))
-    ranked = counts.withColumn("rejected", F.sum("count").over(extreme)).withColumn("all", F.sum("count").over(Window.partitionBy("size_class")))
-    passing = ranked.where(F.exp(-F.col("bin") / 10) <= FALSE_DISCOVERIES * F.col("rejected") / F.col("all"))
-    return {r.size_class: r.bin for r in passing.groupBy("size_class").agg(F.min("bin").alias("bin")).collect()}
+    high = Window.partitionBy("size_class").orderBy("bin")
+    sure = F.sum(F.when(F.col("bin") < SURE_BIN, F.col("count"))).over(Window.partitionBy("size_class")) / (1 - math.exp(-SURE_BIN / 10))
+    reported = counts.where(F.col("bin") < LAST_BIN).withColumns({"random": F.coalesce(sure, F.lit(0.0)), "reported": F.sum("count").over(high)})
+    # Counts that are small may exceed the even spread by chance, by two standard errors.
+    ordinary = F.col("reported") - F.col("random") * (1 - F.exp(-(F.col("bin") + 1) / 10)) - 2 * F.sqrt("random")
+    passing = reported.where(ordinary <= FALSE_DISCOVERIES * F.col("reported"))
+    return {r.size_class: r.bin + 1 for r in passing.groupBy("size_class").agg(F.max("bin").alias("bin")).collect()}
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -134,11 +166,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     the whole text, ends are exclusive.  Null and empty texts have none.  A
     column of that name in ``docs`` is replaced.
     """
-    limits = rejection_bins(docs)
+    limits = ordinary_bins(docs)
     text = F.coalesce("text", F.lit(""))
     table = F.create_map(*[F.lit(x) for pair in (limits or {-1: 0}).items() for x in pair])
     found = with_tested_strings(docs).withColumn("_known", F.array_sort(F.concat(*[known_form(text, i) for i in range(len(FORMS))])))
-    random = F.filter("_runs", lambda s: (s["bin"] < F.coalesce(F.try_element_at(table, s["size_class"]), F.lit(LAST_BIN)))
+    random = F.filter("_runs", lambda s: (s["bin"] < F.coalesce(F.try_element_at(table, s["size_class"]), F.lit(0)))
                       & ~F.exists("_known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
     random = F.transform(random, lambda s: F.struct(s["start"].alias("start"), F.lit(len(FORMS)).alias("rank"), s["end"].alias("end"), F.lit("random").alias("kind")))
     return found.withColumn("secrets", F.array_sort(F.concat("_known", random))).drop("_known", "_runs")
@@ -159,8 +191,11 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     masked = F.aggregate("secrets", start, add, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    found = find_secrets(docs)
-    return found.withColumn("text", F.when(F.size("secrets") > 0, masked).otherwise(text)).select(*docs.columns)
+    # Other columns travel in one, where their names can't clash.
+    others = [c for c in docs.columns if c != "text"]
+    found = find_secrets(docs.select("text", F.struct(F.lit(0).alias("_"), *others).alias("_others")))
+    new_text = F.when(F.size("secrets") > 0, masked).otherwise(text).alias("text")
+    return found.select(*[new_text if c == "text" else F.col("_others")[c].alias(c) for c in docs.columns])
 
 
 def secret_report(docs: DataFrame) -> DataFrame:
