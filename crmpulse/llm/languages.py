@@ -15,15 +15,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crmpulse.llm.words import by_batch
 
 #: Hash slots for groups of three and four bytes of letters and word borders.
 SLOTS = 1 << 13
-#: Labelled rows that the model is fitted on, at most.
-FITTED_ROWS = 20_000
+#: Labelled rows of each language that the model is fitted on, at most.
+FITTED_ROWS = 4_000
 #: Gain in log-likelihood that a further language must bring, per logarithm of the number of groups.
 PENALTY = 2.0
 ROUNDS = 12
@@ -83,13 +83,14 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, rows: int = FITTED_ROWS) -> LanguageModel:
     """Learn n-gram likelihoods from the text and lang of labelled documents.
 
-    Uses at most ``rows`` rows with both values, chosen by a hash of doc_id,
+    Uses at most ``rows`` rows of each language, chosen by a hash of doc_id,
     and counts their groups per language on the executors.  Rows without
     letters teach nothing.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    chosen = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = known.select("doc_id", "lang", place.alias("place")).where(F.col("place") <= rows).select("doc_id", "lang").distinct()
+    sample = known.select("doc_id", "text", "lang").join(F.broadcast(chosen), ["doc_id", "lang"])
     schema = pa.schema([("lang", pa.string()), ("slot", pa.int32()), ("n", pa.float64())])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
