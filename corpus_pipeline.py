@@ -25,8 +25,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     model = languages.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = languages.identify_languages(docs, model)
-    return judged.where("lang_pred != 'und'").select(*docs.columns)
+    # The document travels in one column, where its columns' names can't clash.
+    judged = languages.identify_languages(docs.select("text", F.struct(*docs.columns).alias("document")), model)
+    return judged.where("lang_pred != 'und'").select("document.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
