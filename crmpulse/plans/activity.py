@@ -236,36 +236,50 @@ def post_sale_activity_by_owner(post_sale: DataFrame, owners: DataFrame) -> Data
     )
 
 
-def activity_links(calls: DataFrame, emails: DataFrame, meetings: DataFrame, tasks: DataFrame,
-                   meeting_contacts: DataFrame, meeting_companies: DataFrame) -> DataFrame:
+#: Kinds of activity that name their contacts and companies themselves, by stream of the export.
+SINGLE_KINDS = {"engagements_calls": "call", "engagements_emails": "email", "engagements_tasks": "task"}
+
+
+def timed_activities(calls: DataFrame, emails: DataFrame, tasks: DataFrame) -> DataFrame:
+    """All staged call, email and task versions with the columns that links read."""
+    parts = [df.select(F.lit(kind).alias("activity_type"), F.col(f"{kind}_id").alias("activity_id"),
+                       F.col(f"{kind}_timestamp").alias("activity_ts"), "owner_id", "contacts_json", "companies_json",
+                       "created_at_raw", "updated_at_raw", "extracted_at")
+             for kind, df in (("call", calls), ("email", emails), ("task", tasks))]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def timed_activities_parsed(parsed: DataFrame) -> DataFrame:
+    """The same columns for every stream of the export, from one parse of the fields that links read."""
+    kinds = F.create_map(*[F.lit(x) for pair in SINGLE_KINDS.items() for x in pair])
+    return parsed.select(
+        F.try_element_at(kinds, "stream").alias("activity_type"), typed("j.id", "bigint").alias("activity_id"),
+        typed("j.properties.hs_timestamp", "timestamp").alias("activity_ts"),
+        typed("j.properties.hubspot_owner_id", "bigint").alias("owner_id"),
+        F.col("j.contacts").alias("contacts_json"), F.col("j.companies").alias("companies_json"),
+        typed("j.createdAt", "timestamp").alias("created_at_raw"), typed("j.updatedAt", "timestamp").alias("updated_at_raw"),
+        "extracted_at")
+
+
+def activity_links(singles: DataFrame, meetings: DataFrame, meeting_contacts: DataFrame, meeting_companies: DataFrame) -> DataFrame:
     """Every timed activity version with one contact and company (no notes).
 
-    Calls, emails and tasks take the first id of their arrays.  Meetings are
+    Calls, emails and tasks (``singles``) take the first id of their arrays.  Meetings are
     expanded to every pair of bridged contact and company rows of the meeting
     (all versions), as the report defines; the fan-out is an equi-join on
     the meeting id, never a Cartesian product of whole tables.
     """
-    def single(df, kind, id_col, ts_col):
-        return df.where(F.col(ts_col).isNotNull()).select(
-            F.col(id_col).alias("activity_id"), F.lit(kind).alias("activity_type"),
-            F.col(ts_col).alias("activity_ts"), "owner_id",
-            first_digits(F.to_json("contacts_json")).cast("bigint").alias("contact_id"),
-            first_digits(F.to_json("companies_json")).cast("bigint").alias("company_id"),
-            "created_at_raw", "updated_at_raw", "extracted_at",
-        )
-
-    m = meetings.where(F.col("meeting_timestamp").isNotNull()).select(
-        F.col("meeting_id").alias("activity_id"), F.lit("meeting").alias("activity_type"),
-        F.col("meeting_timestamp").alias("activity_ts"), "owner_id",
-        "created_at_raw", "updated_at_raw", "extracted_at",
-    )
+    single_rows = singles.where("activity_ts IS NOT NULL").select(
+        "activity_id", "activity_type", "activity_ts", "owner_id",
+        first_digits(F.to_json("contacts_json")).cast("bigint").alias("contact_id"),
+        first_digits(F.to_json("companies_json")).cast("bigint").alias("company_id"),
+        "created_at_raw", "updated_at_raw", "extracted_at")
+    m = meetings.where("activity_ts IS NOT NULL").select(
+        "activity_id", F.lit("meeting").alias("activity_type"), "activity_ts", "owner_id",
+        "created_at_raw", "updated_at_raw", "extracted_at")
     mc = meeting_contacts.select(F.col("meeting_id").alias("activity_id"), "contact_id")
     mco = meeting_companies.select(F.col("meeting_id").alias("activity_id"), "company_id")
-    meeting_rows = m.join(mc, "activity_id", "left").join(mco, "activity_id", "left")
-    rows = (single(calls, "call", "call_id", "call_timestamp")
-            .unionByName(single(emails, "email", "email_id", "email_timestamp"))
-            .unionByName(single(tasks, "task", "task_id", "task_timestamp"))
-            .unionByName(meeting_rows))
+    rows = single_rows.unionByName(m.join(mc, "activity_id", "left").join(mco, "activity_id", "left"))
     return rows.select(
         "activity_id", "activity_type", "activity_ts", month_date("activity_ts").alias("activity_month"),
         "owner_id", "contact_id", "company_id", F.lit(None).cast("bigint").alias("deal_id"),
@@ -274,25 +288,18 @@ def activity_links(calls: DataFrame, emails: DataFrame, meetings: DataFrame, tas
     )
 
 
-def last_activity_by_contact(calls: DataFrame, emails: DataFrame, meetings: DataFrame,
-                             tasks: DataFrame, meeting_contacts: DataFrame) -> DataFrame:
+def last_activity_by_contact(singles: DataFrame, meetings: DataFrame, meeting_contacts: DataFrame) -> DataFrame:
     """Greatest activity time per contact over the rows of :func:`activity_links`.
 
     Computed without the meeting contact-by-company fan-out: a meeting's
     contribution to a contact is its latest timed version.
     """
-    def single(df, ts_col):
-        return df.where(F.col(ts_col).isNotNull()).select(
-            first_digits(F.to_json("contacts_json")).cast("bigint").alias("contact_id"),
-            F.col(ts_col).alias("activity_ts"),
-        )
-
-    per_meeting = meetings.where(F.col("meeting_timestamp").isNotNull()).groupBy("meeting_id").agg(
-        F.max("meeting_timestamp").alias("activity_ts"))
+    single_rows = singles.where("activity_ts IS NOT NULL").select(
+        first_digits(F.to_json("contacts_json")).cast("bigint").alias("contact_id"), "activity_ts")
+    per_meeting = meetings.where("activity_ts IS NOT NULL").groupBy(F.col("activity_id").alias("meeting_id")).agg(
+        F.max("activity_ts").alias("activity_ts"))
     mc = meeting_contacts.select("meeting_id", "contact_id").distinct()
-    meeting_rows = per_meeting.join(mc, "meeting_id").select("contact_id", "activity_ts")
-    rows = (single(calls, "call_timestamp").unionByName(single(emails, "email_timestamp"))
-            .unionByName(single(tasks, "task_timestamp")).unionByName(meeting_rows))
+    rows = single_rows.unionByName(per_meeting.join(mc, "meeting_id").select("contact_id", "activity_ts"))
     return rows.where(F.col("contact_id").isNotNull()).groupBy("contact_id").agg(
         F.max("activity_ts").alias("last_activity_at"))
 

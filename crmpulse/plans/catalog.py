@@ -195,15 +195,21 @@ class Catalog:
     def _build_post_sale_activity_by_owner(self):
         return activity.post_sale_activity_by_owner(self["post_sale_activity"], self["current_owners"])
 
+    def _timed_activities(self) -> tuple[DataFrame, DataFrame]:
+        """Calls, emails and tasks in one table and meetings in another, with the columns that links read."""
+        if isinstance(self.staging, ParsedStaging):
+            # Straight from the raw export: one scan for the three, parsing only these fields.
+            parsed = parsed_engagements(self.staging.raw, payloads.ENGAGEMENT_LINKS)
+            return (activity.timed_activities_parsed(parsed.where(F.col("stream").isin(*activity.SINGLE_KINDS))),
+                    activity.timed_activities_parsed(parsed.where(F.col("stream") == "engagements_meetings")))
+        meetings = self._s("stage_meetings").withColumnsRenamed({"meeting_id": "activity_id", "meeting_timestamp": "activity_ts"})
+        return activity.timed_activities(self._s("stage_calls"), self._s("stage_emails"), self._s("stage_tasks")), meetings
+
     def _build_activity_links(self):
-        return activity.activity_links(self._s("stage_calls"), self._s("stage_emails"), self._s("stage_meetings"),
-                                       self._s("stage_tasks"), self._s("stage_meeting_contacts"),
-                                       self._s("stage_meeting_companies"))
+        return activity.activity_links(*self._timed_activities(), self._s("stage_meeting_contacts"), self._s("stage_meeting_companies"))
 
     def _build_contact_last_activity(self):
-        last = activity.last_activity_by_contact(self._s("stage_calls"), self._s("stage_emails"),
-                                                 self._s("stage_meetings"), self._s("stage_tasks"),
-                                                 self._s("stage_meeting_contacts"))
+        last = activity.last_activity_by_contact(*self._timed_activities(), self._s("stage_meeting_contacts"))
         return activity.contact_last_activity(self._s("stage_contacts"), last)
 
     # --------------------------------------------------------- marketing

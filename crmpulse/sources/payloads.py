@@ -88,6 +88,8 @@ ENGAGEMENT_ACTIVITY = _record(
     ["hubspot_owner_id", "hs_timestamp", "hs_task_is_completed"],
     contacts=IDS,
 )
+# The fields activity links need.
+ENGAGEMENT_LINKS = _record(["hubspot_owner_id", "hs_timestamp"], contacts=IDS, companies=IDS)
 
 TICKET = _record(
     [
