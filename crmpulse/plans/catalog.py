@@ -136,6 +136,10 @@ class Catalog:
         return current.current_tickets(self._s("stage_tickets"), self._s("stage_ticket_stages"),
                                        self._s("stage_note_tickets"), self.as_of)
 
+    def _build_ticket_rows(self):
+        """Current tickets without note counts, for reports that never read them."""
+        return current.current_tickets(self._s("stage_tickets"), self._s("stage_ticket_stages"), None, self.as_of)
+
     def _build_current_form_submissions(self):
         return current.current_form_submissions(self._s("stage_form_submissions"))
 
@@ -327,14 +331,13 @@ class Catalog:
     # ---------------------------------------------------------- support
 
     def _build_contact_ticket_rollup(self):
-        return support.contact_ticket_rollup(self._s("stage_ticket_contacts"), self["current_tickets"])
+        return support.contact_ticket_rollup(self._s("stage_ticket_contacts"), self["ticket_rows"])
 
     def _build_cs_tickets(self):
         return support.cs_tickets(self["current_tickets"], self._s("stage_ticket_contacts"), self["contact_rows"])
 
     def _build_cs_clients(self):
-        return support.cs_clients(self["marketing_leads"], self["contact_ticket_rollup"],
-                                  self._s("stage_ticket_contacts"), self["cs_tickets"])
+        return support.cs_clients(self["marketing_leads"], self._s("stage_ticket_contacts"), self["ticket_rows"])
 
     def _build_recurring_ticket_clients(self):
         return support.recurring_ticket_clients(self["cs_clients"])
@@ -343,10 +346,10 @@ class Catalog:
         return support.satisfaction_proxy_global(self["cs_tickets"])
 
     def _build_ticket_resolution_monthly(self):
-        return support.ticket_resolution_monthly(self["current_tickets"])
+        return support.ticket_resolution_monthly(self["ticket_rows"])
 
     def _build_time_to_close_global(self):
-        return support.time_to_close_global(self["current_tickets"])
+        return support.time_to_close_global(self["ticket_rows"])
 
 
 # Layer of every published table, used by the full refresh report.

@@ -299,9 +299,12 @@ def current_form_submissions(stage_submissions: DataFrame) -> DataFrame:
     )
 
 
-def current_tickets(stage_tickets: DataFrame, ticket_stages: DataFrame, note_tickets: DataFrame,
+def current_tickets(stage_tickets: DataFrame, ticket_stages: DataFrame, note_tickets: DataFrame | None,
                     as_of: datetime) -> DataFrame:
-    """Latest ticket version with stage attributes, note count, close time and age."""
+    """Latest ticket version with stage attributes, note count, close time and age.
+
+    Without ``note_tickets`` there is no note count, and notes need not be read.
+    """
     latest = latest_version(stage_tickets, "ticket_id", "updated_at").select(
         "*",
         typed("pipeline_id", "bigint").alias("_pipeline_num"),
@@ -312,11 +315,14 @@ def current_tickets(stage_tickets: DataFrame, ticket_stages: DataFrame, note_tic
         "pipeline_label", "stage_label", "ticket_state", "is_closed_stage",
         F.col("display_order").alias("stage_display_order"),
     )
-    # Aggregate the note bridge before joining: one row per ticket.
-    notes = note_tickets.groupBy(F.col("ticket_id").alias("_t")).agg(F.count(F.lit(1)).alias("_notes"))
-    staged = latest.join(stages, (latest["_pipeline_num"] == stages["_p"]) & (latest["_stage_num"] == stages["_s"]),
+    joined = latest.join(stages, (latest["_pipeline_num"] == stages["_p"]) & (latest["_stage_num"] == stages["_s"]),
                          "left")
-    joined = staged.join(notes, staged["ticket_id"] == notes["_t"], "left")
+    note_count = []
+    if note_tickets is not None:
+        # Aggregate the note bridge before joining: one row per ticket.
+        notes = note_tickets.groupBy(F.col("ticket_id").alias("_t")).agg(F.count(F.lit(1)).alias("_notes"))
+        joined = joined.join(notes, joined["ticket_id"] == notes["_t"], "left")
+        note_count = [F.coalesce(F.col("_notes"), F.lit(0)).cast("bigint").alias("note_count")]
     closed_at, last_closed = F.col("closed_date"), F.col("last_closed_date")
     return joined.select(
         "ticket_id", "subject", "content", "source_type",
@@ -330,7 +336,7 @@ def current_tickets(stage_tickets: DataFrame, ticket_stages: DataFrame, note_tic
                F.col("time_to_close_ms") / F.lit(86_400_000.0)).alias("time_to_close_days"),
         F.when(~F.col("is_closed") & F.col("created_at").isNotNull(),
                days_between(F.col("created_at"), F.lit(as_of))).alias("ticket_age_days"),
-        F.coalesce(F.col("_notes"), F.lit(0)).cast("bigint").alias("note_count"),
+        *note_count,
         "created_by_contact_id", "primary_company_id", "primary_company_name",
         "contacts_json", "extracted_at",
     )

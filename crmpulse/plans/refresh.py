@@ -39,6 +39,7 @@ LAYERS = (("current", CURRENT_TABLES), ("mart", MART_TABLES), ("kpi", KPI_TABLES
 STORED_ALIASES = {
     "current_contacts": ("contact_rows",),
     "current_engagements": ("engagement_rows",),
+    "current_tickets": ("ticket_rows",),
     "sales_deals": ("deal_rows",),
 }
 

@@ -30,8 +30,13 @@ def _link_pairs(ticket_contacts: DataFrame) -> DataFrame:
     return ticket_contacts.groupBy("contact_id", "ticket_id").agg(F.count(F.lit(1)).alias("_links"))
 
 
-def contact_ticket_rollup(ticket_contacts: DataFrame, tickets: DataFrame) -> DataFrame:
-    """Per linked contact: distinct ticket counts by state, dates, mean close time and recurrence."""
+#: Satisfaction classes and the columns that count tickets in them.
+SATISFACTION_COUNTS = {"HIGH": "tickets_high_sat_count", "MEDIUM": "tickets_medium_sat_count", "LOW": "tickets_low_sat_count"}
+
+
+def _ticket_measures(ticket_contacts: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per linked contact: all ticket measures, satisfaction included, from one pass over tickets and links."""
+    satisfaction = satisfaction_proxy(F.col("is_closed"), F.col("is_reopened"), F.col("time_to_close_days"))
     per_ticket = tickets.groupBy(F.col("ticket_id").alias("_t")).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.max("is_closed").alias("_closed"),
@@ -40,6 +45,7 @@ def contact_ticket_rollup(ticket_contacts: DataFrame, tickets: DataFrame) -> Dat
         F.max("created_at").alias("_created_max"),
         F.sum(F.when(F.col("is_closed"), F.col("time_to_close_days"))).alias("_ttc_sum"),
         count_where(F.col("is_closed") & F.col("time_to_close_days").isNotNull()).alias("_ttc_rows"),
+        *[count_where(satisfaction == c).alias(f"_{c}") for c in SATISFACTION_COUNTS],
     )
     pairs = _link_pairs(ticket_contacts)
     joined = pairs.join(per_ticket, pairs["ticket_id"] == per_ticket["_t"], "left")
@@ -53,15 +59,21 @@ def contact_ticket_rollup(ticket_contacts: DataFrame, tickets: DataFrame) -> Dat
         count_where(matched & F.col("_reopened")).alias("tickets_reopened_count"),
         F.sum(F.col("_links") * F.col("_ttc_sum")).alias("_ttc_total"),
         F.sum(F.col("_links") * F.col("_ttc_rows")).alias("_ttc_weight"),
+        *[F.sum(F.col("_links") * F.col(f"_{c}")).alias(name) for c, name in SATISFACTION_COUNTS.items()],
     )
     return agg.select(
         "contact_id", "tickets_count", "tickets_closed_count", "tickets_open_count",
         "first_ticket_created_at", "last_ticket_created_at", "tickets_reopened_count",
         ratio("_ttc_total", "_ttc_weight").alias("avg_time_to_close_days"),
-        (F.col("tickets_count") > 1).alias("has_recurring_tickets"),
+        (F.col("tickets_count") > 1).alias("has_recurring_tickets"), *SATISFACTION_COUNTS.values(),
     )
 
 
+def contact_ticket_rollup(ticket_contacts: DataFrame, tickets: DataFrame) -> DataFrame:
+    """Per linked contact: distinct ticket counts by state, dates, mean close time and recurrence."""
+    return _ticket_measures(ticket_contacts, tickets).drop(*SATISFACTION_COUNTS.values())
+
+
 def cs_tickets(tickets: DataFrame, ticket_contacts: DataFrame, contacts: DataFrame) -> DataFrame:
     per_ticket = ticket_contacts.groupBy(F.col("ticket_id").alias("_t")).agg(
         F.count_distinct("contact_id").alias("contacts_count"),
@@ -93,24 +105,10 @@ def cs_tickets(tickets: DataFrame, ticket_contacts: DataFrame, contacts: DataFra
     )
 
 
-def cs_clients(leads: DataFrame, rollup: DataFrame, ticket_contacts: DataFrame, tickets_mart: DataFrame) -> DataFrame:
+def cs_clients(leads: DataFrame, ticket_contacts: DataFrame, tickets: DataFrame) -> DataFrame:
     """Every contact with ticket measures and satisfaction classes of linked tickets."""
-    classes = tickets_mart.groupBy(F.col("ticket_id").alias("_t")).agg(
-        count_where(F.col("satisfaction_proxy") == "HIGH").alias("_high"),
-        count_where(F.col("satisfaction_proxy") == "MEDIUM").alias("_medium"),
-        count_where(F.col("satisfaction_proxy") == "LOW").alias("_low"),
-    )
-    pairs = _link_pairs(ticket_contacts)
-    sat = pairs.join(classes, pairs["ticket_id"] == classes["_t"]).groupBy(
-        F.col("contact_id").alias("_sc")).agg(
-        F.count(F.lit(1)).alias("tickets_with_cs_count"),
-        F.sum(F.col("_links") * F.col("_high")).alias("tickets_high_sat_count"),
-        F.sum(F.col("_links") * F.col("_medium")).alias("tickets_medium_sat_count"),
-        F.sum(F.col("_links") * F.col("_low")).alias("tickets_low_sat_count"),
-    )
-    r = rollup.withColumnRenamed("contact_id", "_rc")
-    joined = leads.join(r, leads["contact_id"] == r["_rc"], "left").join(
-        sat, leads["contact_id"] == sat["_sc"], "left")
+    r = _ticket_measures(ticket_contacts, tickets).withColumnRenamed("contact_id", "_rc").withColumn("tickets_with_cs_count", F.col("tickets_count"))
+    joined = leads.join(r, leads["contact_id"] == r["_rc"], "left")
 
     def zero(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
