@@ -7,24 +7,20 @@ extraction time) in the checkpointed state store.  In ``update`` mode each
 micro-batch emits only the ids whose best version changed; a late older
 version or a repeated landing changes nothing and emits nothing.
 
-The emitted rows are merged into a versioned Parquet table: batch ``n``
-writes ``v=<n>`` from the latest committed version before ``n`` plus the
-batch's rows, so a replayed batch after a restart rewrites the same version
-and never loses or repeats a record.  For very large tables a lakehouse
-format's MERGE (not bundled here) would replace this whole-table rewrite.
+Each batch writes only the emitted rows (see ``changes``); a batch replayed
+after a restart writes them again and never loses or repeats a record.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crmpulse.session import new_work_dir, use_utc
 from crmpulse.sources.raw import RawTables
+from crmpulse.streaming.changes import ChangeTable
 
 
 def best_version_agg(staged: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -34,47 +30,6 @@ def best_version_agg(staged: DataFrame, keys: Sequence[str], order: Sequence[Col
     return staged.groupBy(*keys).agg(picked).select("_row.*").select(*cols)
 
 
-def _version_dirs(spark: SparkSession, table_dir: str) -> list[int]:
-    jvm = spark._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version_dir(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    versions = [v for v in _version_dirs(spark, table_dir) if before is None or v < before]
-    return f"{table_dir}/v={versions[-1]}" if versions else None
-
-
-def on_equal_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A left semi or anti join in which NULL keys equal each other."""
-    right = right.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    return left.join(right, reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]), how)
-
-
-def upsert_batches(table_dir: str, keys: Sequence[str], schema_ddl: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function that merges changed rows into a versioned table."""
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_dir = latest_version_dir(spark, table_dir, before=batch_id)
-        prev = spark.read.parquet(prev_dir) if prev_dir else spark.createDataFrame([], schema_ddl)
-        kept = on_equal_keys(prev, batch, keys, "left_anti")
-        kept.unionByName(batch).write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
-    return merge
-
-
-def read_current(spark: SparkSession, table_dir: str, schema_ddl: str) -> DataFrame:
-    latest = latest_version_dir(spark, table_dir)
-    return spark.read.parquet(latest) if latest else spark.createDataFrame([], schema_ddl)
-
-
 def run_current_state_stream(spark: SparkSession, raw_dir: str, table: str,
                              stage: Callable[[DataFrame], DataFrame], key: str, updated: str,
                              out_dir: str | None = None, checkpoint_dir: str | None = None,
@@ -87,18 +42,17 @@ def run_current_state_stream(spark: SparkSession, raw_dir: str, table: str,
     use_utc(spark)
     work = out_dir or new_work_dir(spark, f"{table}-current")
     checkpoint = checkpoint_dir or f"{work}/_checkpoint"
-    table_dir = f"{work}/table"
     staged = stage(RawTables(spark, raw_dir).read_stream(table, max_files_per_trigger))
-    schema_ddl = staged.schema.simpleString()[len("struct<"):-1]
+    current = ChangeTable(spark, f"{work}/table", [key], staged.schema)
     order = [F.col(updated).isNull(), F.col(updated), F.col("extracted_at")]
     best = best_version_agg(staged, [key], order)
     query = (best.writeStream.outputMode("update")
-             .foreachBatch(upsert_batches(table_dir, [key], schema_ddl))
+             .foreachBatch(current.write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_current(spark, table_dir, schema_ddl)
+    return current.read()
 
 
 def contacts_current_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None,

@@ -11,51 +11,39 @@ from crmpulse.plans.activity import activity_versions_parsed
 from crmpulse.session import new_work_dir, use_utc
 from crmpulse.sources import payloads
 from crmpulse.sources.raw import RawTables
-from crmpulse.streaming.current_state import best_version_agg, latest_version_dir, on_equal_keys
+from crmpulse.streaming.changes import ChangeTable, committed, on_equal_keys
+from crmpulse.streaming.current_state import best_version_agg
 
 TYPE_COLUMNS = {"CALL": "calls_count", "EMAIL": "emails_count", "TASK": "tasks_created_count",
                 "MEETING": "meetings_count", "NOTE": "notes_count"}
-KEY_DDL = "engagement_type string, engagement_id string, month_start timestamp"
+MONTH_DDL = "engagement_type string, engagement_id string, month_start timestamp"
 COUNT_DDL = "month_start timestamp, engagement_type string, n bigint"
 
 
-def _apply_month_moves(keys_dir: str, counts_dir: str):
+def _apply_month_moves(months: ChangeTable, counts_dir: str):
     """``foreachBatch`` function: move each changed engagement to its new month.
 
-    The batch holds engagements whose latest version changed.  Their previous
-    month (from the key table) is retracted, the new month is added, and
-    both versioned tables are rewritten for this batch id, so a replayed
-    batch recomputes the same versions.
+    The batch holds engagements whose latest version changed.  What it adds to
+    the count of each month, or takes from it, is written as a few rows of its
+    own; the monthly table is their sum.  A replayed batch writes the same rows.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev_keys_dir = latest_version_dir(spark, keys_dir, before=batch_id)
-        prev_counts_dir = latest_version_dir(spark, counts_dir, before=batch_id)
-        prev_keys = spark.read.parquet(prev_keys_dir) if prev_keys_dir else spark.createDataFrame([], KEY_DDL)
-        prev_counts = (spark.read.parquet(prev_counts_dir) if prev_counts_dir
-                       else spark.createDataFrame([], COUNT_DDL))
-        ids = ["engagement_type", "engagement_id"]
-        changed = batch.select(*ids, "month_start")
-        retracted = on_equal_keys(prev_keys, changed, ids, "left_semi").select(
-            "month_start", "engagement_type", F.lit(-1).cast("bigint").alias("n"))
-        added = changed.select("month_start", "engagement_type", F.lit(1).cast("bigint").alias("n"))
-        counts = (prev_counts.unionByName(retracted).unionByName(added)
-                  .where(F.col("month_start").isNotNull())
-                  .groupBy("month_start", "engagement_type").agg(F.sum("n").cast("bigint").alias("n"))
-                  .where(F.col("n") != 0))
-        keys = on_equal_keys(prev_keys, changed, ids, "left_anti").unionByName(changed)
-        counts.write.mode("overwrite").parquet(f"{counts_dir}/v={batch_id}")
-        keys.write.mode("overwrite").parquet(f"{keys_dir}/v={batch_id}")
+        months.write(batch, batch_id)
+        changed = months.batch(batch_id)
+        left = on_equal_keys(months.read(before=batch_id), changed, months.keys, "left_semi")
+        moves = changed.withColumn("n", F.lit(1)).unionByName(left.withColumn("n", F.lit(-1))).where("month_start IS NOT NULL")
+        (moves.groupBy("month_start", "engagement_type").agg(F.sum("n").alias("n")).where("n != 0")
+         .coalesce(1).write.mode("overwrite").parquet(f"{counts_dir}/v={batch_id}"))
     return apply
 
 
 def monthly_counts(counts: DataFrame) -> DataFrame:
-    """Long (month, type, n) counts as one row per month with a column per type."""
+    """Changes (month, type, n) of the counts as one row per month, with a column per type."""
     return counts.groupBy("month_start").agg(
         F.sum("n").cast("bigint").alias("total_engagements"),
         *[F.coalesce(F.sum(F.when(F.col("engagement_type") == t, F.col("n"))), F.lit(0)).cast("bigint").alias(c)
           for t, c in TYPE_COLUMNS.items()],
-    )
+    ).where("total_engagements > 0")
 
 
 def engagement_volume_stream(spark: SparkSession, raw_dir: str, out_dir: str | None = None,
@@ -75,14 +63,15 @@ def engagement_volume_stream(spark: SparkSession, raw_dir: str, out_dir: str | N
     order = [F.col("updated_at").isNull(), F.col("updated_at"), F.col("extracted_at")]
     best = best_version_agg(slim, ["engagement_type", "engagement_id"], order).select(
         "engagement_type", "engagement_id", "month_start")
+    months = ChangeTable(spark, f"{work}/months", ["engagement_type", "engagement_id"], MONTH_DDL)
     query = (best.writeStream.outputMode("update")
-             .foreachBatch(_apply_month_moves(f"{work}/keys", f"{work}/counts"))
+             .foreachBatch(_apply_month_moves(months, f"{work}/counts"))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    latest = latest_version_dir(spark, f"{work}/counts")
-    counts = spark.read.parquet(latest) if latest else spark.createDataFrame([], COUNT_DDL)
+    batches = [f"{work}/counts/v={v}" for v in committed(spark, f"{work}/counts")]
+    counts = spark.read.schema(COUNT_DDL).parquet(*batches) if batches else spark.createDataFrame([], COUNT_DDL)
     return monthly_counts(counts)
 
 
