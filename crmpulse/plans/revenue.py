@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from crmpulse.functions.columns import MONEY, count_where, month_date, typed
 from crmpulse.operators.versions import latest_version
 from crmpulse.plans.current import deal_status
+from crmpulse.session import WorkTables
 
 #: Complete past months that a forecast learns from, and coming months it covers.
 PAST_MONTHS, COMING_MONTHS = 12, 6
+DAY_MICROS = 86_400_000_000
 
 
 def latest_deals(stage_deals: DataFrame) -> DataFrame:
@@ -56,7 +58,8 @@ def revenue_by_source(stage_deals: DataFrame, contacts: DataFrame) -> DataFrame:
     Contacts created after the deal closed have no share; deals without any
     contact go whole to the NULL source.  Contacts are counted per company and
     source over time, and each deal reads the counts at its closing: deals
-    meet sources, never single contacts.
+    meet sources, never single contacts.  Days are counted first and then the
+    times within a day, so a company with very many contacts spreads over tasks.
     """
     deals = latest_deals(stage_deals).where("deal_status = 'WON'").select(
         "deal_id", F.col("primary_company_id").alias("company_id"),
@@ -67,11 +70,18 @@ def revenue_by_source(stage_deals: DataFrame, contacts: DataFrame) -> DataFrame:
         F.coalesce(F.unix_micros("created_at"), F.lit(-(1 << 63))).alias("at"))
     arrivals = arrivals.groupBy("company_id", "source", "at").agg(F.count(F.lit(1)).alias("n"))
     asked = deals.join(arrivals.select("company_id", "source").distinct(), "company_id")
-    timeline = arrivals.unionByName(asked, allowMissingColumns=True)
+    timeline = WorkTables(deals.sparkSession, "revenue-by-source").write(
+        arrivals.unionByName(asked, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / DAY_MICROS)))
+    days = timeline.groupBy("company_id", "source", "day").agg(F.sum("n").alias("n"))
+    earlier = Window.partitionBy("company_id", "source").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(F.col("company_id").alias("_company"), F.col("source").alias("_source"), F.col("day").alias("_day"),
+                       F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n_before"))
     # At equal times a contact precedes the deal: rows without revenue sort first.
-    so_far = (Window.partitionBy("company_id", "source").orderBy("at", F.col("revenue").isNotNull())
+    so_far = (Window.partitionBy("company_id", "source", "day").orderBy("at", F.col("revenue").isNotNull())
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    counted = timeline.withColumn("n", F.coalesce(F.sum("n").over(so_far), F.lit(0))).where("revenue IS NOT NULL AND n > 0")
+    counted = timeline.withColumn("n", F.coalesce(F.sum("n").over(so_far), F.lit(0))).where("revenue IS NOT NULL").join(
+        days, (F.col("company_id") == F.col("_company")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("day") == F.col("_day"))).withColumn(
+        "n", F.col("n") + F.col("n_before")).where("n > 0")
     shares = counted.withColumn("share", F.col("revenue") * F.col("n") / F.sum("n").over(Window.partitionBy("deal_id"))).select("deal_id", "source", "share")
     alone = deals.join(shares.select("deal_id").distinct(), "deal_id", "left_anti").select(
         "deal_id", F.lit(None).cast("string").alias("source"), F.col("revenue").alias("share"))
