@@ -50,6 +50,29 @@ def test_url_classifier_separates_held_out_urls():
     assert sum(right) / len(right) >= 0.8
 
 
+def test_url_classifier_on_hosts_outside_its_table():
+    # Well-known ordinary sites, then unwanted ones with host names made up for the test.
+    ordinary = """www.bbc.co.uk/news/science www.apache.org/licenses/ numpy.org/doc/stable/ www.harvard.edu/about/ www.nationalgeographic.com/animals/ www.smithsonianmag.com/history/
+        www.cnn.com/world www.zeit.de/kultur/ www.lefigaro.fr/sciences/ www.repubblica.it/cronaca/ www.elmundo.es/deportes.html www.nzz.ch/wirtschaft www.asahi.com/articles/ www.cbc.ca/news/canada
+        www.microsoft.com/en-us/windows www.apple.com/mac/ www.mozilla.org/firefox/ www.debian.org/releases/ ubuntu.com/tutorials www.oracle.com/java/ kubernetes.io/docs/home/ www.r-project.org/about.html
+        www.cam.ac.uk/colleges www.berkeley.edu/research www.tum.de/studium www.epfl.ch/schools/ www.khanacademy.org/math/algebra www.coursera.org/learn/ www.jstor.org/stable/ scholar.google.com/citations
+        www.louvre.fr/en/explore www.metmuseum.org/art/collection www.tate.org.uk/art/artists www.rijksmuseum.nl/en www.royalalberthall.com/tickets/ www.rottentomatoes.com/m/ www.discogs.com/artist/ www.wired.com/story/
+        www.weather.gov/forecast www.epa.gov/water www.ema.europa.eu/en/medicines www.redcross.org/donate www.unicef.org/education www.worldbank.org/en/country www.oecd.org/economy/ www.imf.org/en/publications
+        www.bbcgoodfood.com/recipes/ www.tripadvisor.com/restaurants www.nationalrail.co.uk/stations www.wolframalpha.com/examples/""".split()
+    unwanted = """casinoparadise-bonus.com/ mega-slots-win.net/play www.grandcasino-online.org/en jackpot-city-slots.com/spin poker-room-bonus.net/ royal-bet-odds.com/live bettingkings.net/football casino-en-ligne-bonus.fr/
+        pornhd-free.net/watch www.teen-porn-clips.com/video xxx-movies-tube.org/ sexcams-hot.com/girls free-adult-videos.net/ nude-webcams.com/chat singles-dating-sex.net/meet hotgirls-cams.com/live
+        order-viagra-cheap.org/ cialis-online-pills.com/buy pharmacy-cheap-meds.net/order dietpills-online.com/ buy-tramadol-online.net/ cheap-pills-shop.org/order miracle-weightloss-pills.com/ viagra-discount.net/
+        replica-rolex-shop.net/ cheap-gucci-replica.com/sale designer-replica-bags.org/ cheapsunglasses-outlet.com/ quick-payday-loans.org/apply instant-cash-loans.net/ badcredit-payday.com/ fastloans-approval.net/apply
+        bitcoin-doubler.net/invest forex-profit-robot.com/ make-cash-fast.net/join earn-money-surveys.com/ free-iphone-winner.com/claim claim-your-prize.net/ lottery-prize-claim.org/winner free-giftcards-now.com/
+        verify-paypal-account.com/login secure-bank-verify.net/update torrent-movies-free.org/download crack-keygen-download.com/ free-warez-torrents.net/ ads.popup-network.com/banner click-ads-tracker.net/pixel
+        adserver-popunder.com/click buy-cheap-followers.net/ seo-backlinks-cheap.com/buy""".split()
+    known = {_parts(u)[0] for u in [*BLOCKED_URLS, *ALLOWED_URLS]}
+    assert len(ordinary) == len(unwanted) == 50 and not known & {_parts(u)[0] for u in ordinary + unwanted}
+    weights = fit_urls(BLOCKED_URLS, ALLOWED_URLS)
+    wrong = [u for bad, urls in ((True, unwanted), (False, ordinary)) for u in urls if (chance(weights, *_parts(u)) >= 0.5) != bad]
+    assert len(wrong) <= 10, wrong
+
+
 def test_languages_of_held_out_mixed_and_odd_texts(spark):
     rng = random.Random(1)
     words = {"en": "the and of that with have this from they which".split(), "de": "der und die das nicht mit eine sich auf für".split(), "fr": "les des une dans pour que est avec sur être".split()}
