@@ -4,7 +4,7 @@ import random
 from datetime import datetime, timedelta
 
 from crmpulse.operators.asof import state_at
-from crmpulse.operators.similar import similar_texts
+from crmpulse.operators.similar import compared_texts, similar_texts
 
 START = datetime(2024, 1, 1)
 
@@ -57,3 +57,12 @@ def test_similar_texts_finds_every_pair(spark):
                   if abs(len(a) - len(b)) <= 10 and (n := edits(a, b)) <= share * max(len(a), len(b)) + 1e-9}
         got = [tuple(r) for r in similar_texts(spark.createDataFrame([(t,) for t in texts], "text string"), share).collect()]
         assert len(got) == len(set(got)) and {(min(a, b), max(a, b), n) for a, b, n in got} == wanted
+
+
+def test_few_texts_are_compared_although_all_share_syllables(spark):
+    rng = random.Random(3)
+    name = lambda: "".join(rng.choices(["ka", "or", "fen", "ti", "lun", "mar", "quen", "jo", "wyn", "dra", "sel", "bu"], k=4))
+    people = [(name(), name(), rng.randrange(100)) for _ in range(2000)]
+    texts = {f"{a} {b} {a}.{b}{n}@mail.example" for a, b, n in people}
+    compared = compared_texts(spark.createDataFrame([(t,) for t in texts], "text string"), 0.1).count()
+    assert compared < 5 * len(texts)
