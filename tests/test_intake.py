@@ -35,3 +35,9 @@ def test_key_checks_count_nulls_and_repeats(spark):
     got = {(r.table_name, r.column_name, r.check_name): r.failures for r in key_checks(table, tempfile.mkdtemp()).collect()}
     assert len(got) == 39 and got.pop(("stage_contacts", "contact_id", "not_null")) == 2 and got.pop(("stage_contacts", "contact_id", "unique")) == 2
     assert set(got.values()) == {0}
+
+
+def test_payloads_are_parsed_once(spark):
+    rows = spark.createDataFrame([], envelope_schema("raw_engagements"))
+    plan = classify_raw(rows, "raw_engagements")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
