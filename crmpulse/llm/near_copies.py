@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from crmpulse.llm.marks import mark_table, marked, may_be_among
 from crmpulse.llm.words import MIX, STEP, by_batch, distinct, hash_words, shingle_hashes, words_of
 from crmpulse.operators.components import connected_components
-from crmpulse.session import WorkTables
+from crmpulse.session import WorkTables, text_batches
 
 #: Sort orders, and hash values of two bytes in each.
 TREES, DEPTH = 24, 10
@@ -220,8 +220,9 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
     work = WorkTables(docs.sparkSession, "near-copies")
     docs = docs.select("doc_id", "text")
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("class_key", pa.binary()), ("labels", pa.binary()), ("sketch", pa.binary())])
-    profiles = work.write(docs.mapInArrow(lambda b: by_batch(_profiles(b, shingle_words), schema),
-                               "doc_id bigint, n_shingles bigint, class_key binary, labels binary, sketch binary"))
+    with text_batches(docs.sparkSession):
+        profiles = work.write(docs.mapInArrow(lambda b: by_batch(_profiles(b, shingle_words), schema),
+                                   "doc_id bigint, n_shingles bigint, class_key binary, labels binary, sketch binary"))
     firsts = work.write(profiles.where("class_key IS NOT NULL").groupBy("class_key").agg(F.min("doc_id").alias("first_id")))
     classes = work.write(profiles.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id").drop("class_key"))
     key_schema = pa.schema([("key", pa.int64()), ("n", pa.int64())])
@@ -230,12 +231,13 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = 2, percent: int = 80)
 
     def confirmed(chosen: DataFrame) -> DataFrame:
         chosen = work.write(chosen.select("a", "b"))
-        # A few texts more than needed cost less than a shuffle of all that are.
-        texts = work.write(docs.where(may_be_among("doc_id", chosen.select(F.explode(F.array("a", "b")).alias("doc_id")))))
-        both = (chosen.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-                .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
-        links = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-        found = work.write(both.mapInArrow(lambda b: by_batch(_confirm(b, shingle_words, percent), links), "a bigint, b bigint"))
+        with text_batches(docs.sparkSession):
+            # A few texts more than needed cost less than a shuffle of all that are.
+            texts = work.write(docs.where(may_be_among("doc_id", chosen.select(F.explode(F.array("a", "b")).alias("doc_id")))))
+            both = (chosen.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+                    .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b"))
+            links = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+            found = work.write(both.mapInArrow(lambda b: by_batch(_confirm(b, shingle_words, percent), links), "a bigint, b bigint"))
         work.delete(texts)
         return found
 
