@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from crmpulse.llm.words import by_batch, hex_sha256
+from crmpulse.llm.words import by_batch, hex_sha256, text_parts
 
 #: White space as Unicode defines it; str.split() would also cut at four control characters.
 SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -129,6 +129,16 @@ def encoder_of(description: str) -> Encoder:
     return _ENCODERS[key]
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, with_ids: bool) -> Iterator[dict]:
+    for batch in text_parts(batches):
+        packed = [encoder.encode(text.as_py()) for text in batch.column("text")]
+        yield {
+            "doc_id": batch.column("doc_id"), "n_tokens": [len(p) // 4 for p in packed],
+            "ids_sha256": list(map(hex_sha256, packed)),
+            "decoded_sha256": [hex_sha256(encoder.decode(p).encode("utf-8", "surrogatepass")) for p in packed],
+        } | ({"ids": [np.frombuffer(p, "<i4") for p in packed]} if with_ids else {})
+
+
 def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) -> DataFrame:
     """Encode every whole text, decode it again and digest both.
 
@@ -144,16 +154,6 @@ def encode_documents(docs: DataFrame, vocabulary: str, with_ids: bool = False) -
               ("ids_sha256", "string", pa.string()), ("decoded_sha256", "string", pa.string())]
     fields += [("ids", "array<int>", pa.list_(pa.int32()))] * with_ids
 
-    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder = encoder_of(shared.value)
-        for batch in batches:
-            packed = [encoder.encode(text.as_py()) for text in batch.column("text")]
-            yield {
-                "doc_id": batch.column("doc_id"), "n_tokens": [len(p) // 4 for p in packed],
-                "ids_sha256": list(map(hex_sha256, packed)),
-                "decoded_sha256": [hex_sha256(encoder.decode(p).encode("utf-8", "surrogatepass")) for p in packed],
-            } | ({"ids": [np.frombuffer(p, "<i4") for p in packed]} if with_ids else {})
-
     schema = pa.schema([(name, kind) for name, _, kind in fields])
     return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: by_batch(encoded(batches), schema), ", ".join(f"{name} {kind}" for name, kind, _ in fields))
+        lambda batches: by_batch(_encoded(batches, encoder_of(shared.value), with_ids), schema), ", ".join(f"{name} {kind}" for name, kind, _ in fields))

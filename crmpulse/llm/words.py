@@ -7,10 +7,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 #: Odd multipliers that combine the hashes of neighbouring words.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Bytes of texts that are worked on at a time, at least one text, where results for all of them are held.
+PART_BYTES = 2 << 20
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -58,6 +61,18 @@ def hex_sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def text_parts(batches: Iterator[pa.RecordBatch], size: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in the same order, in parts that hold at most ``size`` bytes in their column ``text``, or one row."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes, dtype=np.int64)
+        a = 0
+        while a < batch.num_rows:
+            b = max(a + 1, int(np.searchsorted(ends, size + (ends[a - 1] if a else 0), "right")))
+            yield batch.slice(a, b - a)
+            a = b
+
+
 def by_batch(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Record batches from dictionaries of columns, without the empty ones."""
     for columns in rows:

@@ -5,11 +5,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from crmpulse.llm import tokens
 from crmpulse.llm.queries import vocabulary_file
 from crmpulse.llm.tokens import encode_documents
+from crmpulse.llm.words import PART_BYTES
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of vocabulary files")
 PIECES = ["the", "Corpus", "tokens", "don't", "3.14", " ", "  ", "\n", "\t", "é", "e\u0301", "Σ", "ΑΣ", "İ", "日本語", "😀", "\u00a0", "\u2003", "\x00", "<|", "<|endoftext|>", "|>",
@@ -34,3 +37,12 @@ def test_encodes_and_decodes_like_the_library(spark):
 
 def test_empty_table_gives_no_rows(spark):
     assert encode_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary_file()).collect() == []
+
+
+def test_long_texts_are_encoded_in_small_parts():
+    texts = [None, "word " * (PART_BYTES // 5 + 9), ""] + ["many words " * 9000] * 60
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    with open(vocabulary_file(), encoding="utf-8") as f:
+        parts = [p["doc_id"].to_pylist() for p in tokens._encoded(iter([batch]), tokens.encoder_of(f.read()), True)]
+    assert sum(parts, []) == list(range(len(texts)))
+    assert all(len(p) == 1 or sum(len(texts[i] or "") for i in p) <= PART_BYTES for p in parts)
