@@ -28,18 +28,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpulse.llm.marks import mark_table, marked
-from crmpulse.llm.words import MIX, STEP, by_batch, hex_sha256, runs_of
+from crmpulse.llm.words import INVERSE, MIX, STEP, by_batch, hex_sha256, runs_of, text_parts
 from crmpulse.session import WorkTables
 
 #: Bytes under the rolling hash; a searched string must be longer.
 GRAM = 16
 #: Bytes of whole texts that are parsed at a time, at least one text.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Hashes that more texts have are common, which bounds the buckets.  On very large
 #: corpora the limit rises, so that the marks of common hashes stay sparse.
 COMMON_TEXTS, MOST_COMMON = 1_000, 1 << 24
 #: Surroundings in a bucket on average; those of one bucket are sorted together.
 BUCKET_TEXTS = 1 << 16
+#: Bytes of whole texts among which equal surroundings are sent once.
+BATCH_BYTES = 48 << 20
+#: Copies that are compared byte by byte at a time.
+COMPARED = 1 << 14
 LAST = np.uint64(np.iinfo(np.uint64).max)
 
 
@@ -128,6 +132,38 @@ def unpack(packed: bytes, size: int, *columns: tuple[type, int]) -> list[np.ndar
     return [*out, np.frombuffer(data, np.uint8, offset=at)]
 
 
+def _text_hashes(data: np.ndarray, first: np.ndarray, size: np.ndarray, trigger: np.ndarray) -> np.ndarray:
+    """A hash of every stretch of ``data`` and of its trigger's place, from running sums of bytes times powers."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * np.cumprod(np.full(len(data), STEP, np.uint64)), out=sums[1:])
+    hashes = (sums[first + size] - sums[first]) * np.cumprod(np.full(len(data), INVERSE, np.uint64))[first]
+    return ((hashes ^ (hashes >> np.uint64(32))) * MIX + trigger.astype(np.uint64)) * STEP + size.astype(np.uint64)
+
+
+def _classes(flat: np.ndarray, hashes: np.ndarray, trigger: np.ndarray, size: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One of each kind of equal surroundings, and the kind of all.
+
+    Those with equal hashes are compared byte by byte; one that differs from
+    the first of its hash is a kind of its own.
+    """
+    _, leader, which = np.unique(hashes, return_index=True, return_inverse=True)
+    first = leader[which]
+    same = (trigger == trigger[first]) & (size == size[first])
+    rows = np.lib.stride_tricks.sliding_window_view(flat, int(size.max()))
+    copies = np.flatnonzero(same & (first != np.arange(len(first))))
+    for some in np.split(copies, range(COMPARED, len(copies), COMPARED)):
+        differ = rows[place[some]] != rows[place[first[some]]]
+        same[some] = ~(differ & (np.arange(differ.shape[1]) < size[some, None])).any(1)
+    other = np.flatnonzero(~same)
+    which[other] = len(leader) + np.arange(len(other))
+    leader = np.append(leader, other)
+    # In the order of the texts neighbours overlap, which makes them compress well.
+    order = np.argsort(leader)
+    moved = np.empty(len(order), np.int64)
+    moved[order] = np.arange(len(order))
+    return leader[order], moved[which]
+
+
 def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, common: np.ndarray, buckets: int) -> Iterator[dict]:
     """Surroundings of triggers that several texts have, packed by bucket.
 
@@ -137,10 +173,8 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
     same surroundings have nothing new there; such stretches are sent as
     documents and places, with ``texts`` zero.
     """
-    for batch in batches:
-        classes: dict[tuple[bytes, int], int] = {}
-        keys: list[int] = []
-        parts = []
+    for batch in text_parts(batches, BATCH_BYTES):
+        parts, texts, offset = [], [], 0
         for ids, data, bounds in blocks_of(batch):
             starts = strings_of(data, bounds, length)
             if not len(starts):
@@ -163,23 +197,24 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
             sent = go[edge]
             first, stop, trigger, key = starts[edge][sent], starts[ends - 1][sent] + 1, trigger[edge][sent], key[edge][sent]
             owner = np.searchsorted(bounds, first, "right") - 1
-            raw, which = data.tobytes(), np.empty(len(first), np.int64)
-            for i, (a, b, t, k) in enumerate(zip(first.tolist(), (stop + length - 1).tolist(), (trigger - first).tolist(), key.tolist())):
-                around = raw[a:b], t
-                at = classes.setdefault(around, len(keys))
-                if at == len(keys):
-                    keys.append(k)
-                which[i] = at
-            parts.append((which, ids[owner], first - bounds[owner], stop - bounds[owner]))
-        if not keys:
+            size = stop + length - 1 - first
+            parts.append((_text_hashes(data, first, size, trigger - first), key, ids[owner], first - bounds[owner], stop - bounds[owner],
+                          (trigger - first).astype(np.int32), size.astype(np.int32), first + offset))
+            texts.append(data)
+            offset += len(data)
+        if not sum(len(p[0]) for p in parts):
             continue
-        which, doc, first, stop = map(np.concatenate, zip(*parts))
-        bucket = (np.array(keys, np.uint64) % np.uint64(buckets)).astype(np.int64)
+        hashes, keys, doc, first, stop, trigger, size, place = map(np.concatenate, zip(*parts))
+        flat = np.concatenate((*texts, np.zeros(2 * length, np.uint8)))
+        del parts, texts
+        leader, which = _classes(flat, hashes, trigger, size, place)
+        keys, trigger, size, place = keys[leader], trigger[leader], size[leader], place[leader]
+        bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        bucket, known = bucket[order], list(classes)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        which = place[which]
+        bucket, trigger, size, place = bucket[order], trigger[order], size[order], place[order]
+        moved = np.empty(len(order), np.int64)
+        moved[order] = np.arange(len(order))
+        which = moved[which]
         least = np.full(len(keys), np.iinfo(np.int64).max)
         np.minimum.at(least, which, doc)
         later = doc > least[which]
@@ -194,10 +229,9 @@ def _parse(batches: Iterator[pa.RecordBatch], length: int, marks: np.ndarray, co
         values = np.concatenate(([0], np.cumsum(times)))
         cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
         for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
-            texts, triggers = zip(*(known[i] for i in order[a:b].tolist()))
-            sizes = np.fromiter(map(len, texts), np.int32, b - a)
+            around = b"".join([flat[p : p + n] for p, n in zip(place[a:b].tolist(), size[a:b].tolist())])
             packed.append((int(bucket[a]), b - a, int(values[b] - values[a]),
-                           *pack(least[a:b], np.array(triggers, np.int32), sizes, times[a:b], firsts[values[a] : values[b]], b"".join(texts))))
+                           *pack(least[a:b], trigger[a:b], size[a:b], times[a:b], firsts[values[a] : values[b]], around)))
         yield dict(zip(("bucket", "texts", "places", "packed", "size"), zip(*packed)))
 
 

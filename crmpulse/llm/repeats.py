@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crmpulse.llm.marks import mark_table, marked
-from crmpulse.llm.words import STEP, by_batch, contained, hash_words, hex_sha256, runs_of, shingle_hashes, words_of
+from crmpulse.llm.words import INVERSE, STEP, by_batch, contained, hash_words, hex_sha256, runs_of, shingle_hashes, words_of
 from crmpulse.session import WorkTables
 
 #: Words in the groups whose smallest hash is a window's minimiser.
@@ -34,8 +34,6 @@ COMMON_SHARE = 1e-4
 #: Packed words that a bucket task handles at a time, at least one minimiser's.
 CHUNK_BYTES = 24 << 20
 
-INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
-
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of every ``width`` neighbours."""

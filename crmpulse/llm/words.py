@@ -12,6 +12,8 @@ import xxhash
 
 #: Odd multipliers that combine the hashes of neighbouring words.
 STEP, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Undoes a multiplication by STEP.
+INVERSE = np.uint64(pow(int(STEP), -1, 1 << 64))
 #: Bytes of texts that are worked on at a time, at least one text, where results for all of them are held.
 PART_BYTES = 2 << 20
 

@@ -2,8 +2,10 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crmpulse.llm import corpus_order
@@ -76,3 +78,24 @@ def test_first_smallest_matches_argmin():
 
 def test_empty_table_gives_no_rows(spark):
     assert remove_earlier_text(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_surroundings_take_little_memory():
+    texts = ["".join(random.Random(i).choices("abcdefgh ", k=3000)) for i in range(1500)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(1500)), "text": texts})
+    marks = np.full(1 << 23, 255, np.uint8)
+    tracemalloc.start()
+    try:
+        sent = sum(sum(rows["texts"]) for rows in corpus_order._parse(iter([batch]), 50, marks, np.zeros_like(marks), 8))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sent > 200_000 and peak < 20 * sum(map(len, texts))
+
+
+def test_surroundings_with_equal_hashes_are_told_apart():
+    flat = np.frombuffer(b"onetwoonetwo" + bytes(10), np.uint8)
+    place, size = np.array([0, 3, 6, 9]), np.full(4, 3, np.int32)
+    leader, which = corpus_order._classes(flat, np.zeros(4, np.uint64), np.zeros(4, np.int32), size, place)
+    text = lambda i: flat[place[i]:place[i] + 3].tobytes()
+    assert which[0] == which[2] != which[1] and [text(leader[k]) for k in which] == [b"one", b"two", b"one", b"two"]
