@@ -25,7 +25,7 @@ payday-cash-loans.net/fast www.instant-payday-loan.com/apply instant-cash-loan.o
 crypto-profit-doubler.fr/bitcoin bitcoin-doubler-invest.com/profit forex-profit-robot.org/money make-money-fast.com/earn earn-money-online.net/cash www.earn-cash-fast.com/money
 win-free-iphone.com/prize free-prize-winner.com/claim claim-free-giftcard.org/winner lottery-winner-prize.com/claim www.claim-prize-now.com/win free-giftcard-winner.de/prize
 account-verify-login.com/secure secure-login-verify.net/account bank-account-verify.com/login paypal-verify-secure.org/login free-movies-torrent.com/download torrent-movies-download.co.uk/free
-crack-keygen-download.com/torrent www.free-crack-software.com/keygen torrent-crack-free.org/download warez-torrent-download.com/crack ads.click-tracker.com/banner click-ads-network.com/pixel
+www.free-crack-software.com/keygen torrent-crack-free.org/download warez-torrent-download.com/crack ads.click-tracker.com/banner click-ads-network.com/pixel
 adserver.banner-ads.net/click track.ads-pixel.com/click popup-ads-banner.com/ads pixel.adserver-click.org/track click.popup-adserver.com/ads ads.popunder-click.com/popup
 buy-cheap-backlinks.com/seo cheap-seo-backlinks.org/buy buy-followers-cheap.com/likes cheap-likes-followers.net/buy
 """.split()
