@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crmpulse.llm import languages, leaks, near_copies, secrets, tokens
 from crmpulse.llm.queries import read, vocabulary_file
-from crmpulse.session import WorkTables
+from crmpulse.session import WorkTables, use_text_batches
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -22,6 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Without any labelled document there is no language to tell apart, and
     every document with a letter stays.
     """
+    use_text_batches(spark)
     model = languages.fit_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -37,6 +38,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark passage."""
+    use_text_batches(spark)
     return leaks.without_leaks(docs, read(spark, data_dir, "benchmark"))
 
 
@@ -47,6 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, with digests of the ids and of the decoded text."""
+    use_text_batches(spark)
     return tokens.encode_documents(docs, vocabulary_file(), with_ids=True)
 
 

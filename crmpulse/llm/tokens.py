@@ -23,8 +23,8 @@ from crmpulse.llm.words import by_batch, hex_sha256, text_parts
 #: White space as Unicode defines it; str.split() would also cut at four control characters.
 SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 OTHER_SPACE = regex.compile(r"[\x1c-\x1f]")
-#: Words that a worker remembers before it starts afresh, to bound its memory.
-REMEMBERED = 500_000
+#: Chunks in either part of what a worker remembers, to bound its memory.
+REMEMBERED = 200_000
 
 
 def byte_symbols() -> list[str]:
@@ -37,7 +37,9 @@ def byte_symbols() -> list[str]:
 class Encoder(dict):
     """Maps a chunk of text without white space to its ids, packed as little-endian 32-bit integers.
 
-    The mapping is filled on demand, so a repeated chunk is encoded once.
+    The mapping is filled on demand, so a chunk that comes up again and again
+    is encoded once.  A full mapping becomes ``older``, from where chunks that
+    are met again come back; the others go when it is full the next time.
     """
 
     def __init__(self, description: str):
@@ -54,7 +56,7 @@ class Encoder(dict):
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pattern = regex.compile(split["pattern"]["Regex"])
         self.symbols = byte_symbols()
-        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[str]:
         """Merge the symbols of one word, lowest rank first and leftmost among equals.
@@ -86,18 +88,18 @@ class Encoder(dict):
         return [p for p in parts if p]
 
     def __missing__(self, chunk: str) -> bytes:
+        if (packed := self.older.get(chunk)) is None:
+            words = self.pattern.findall(chunk)
+            if words == [chunk]:
+                ids = [self.ids[p] for p in self.merge(chunk) if p in self.ids]
+                packed = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                packed = b"".join(map(self.__getitem__, words))
         if len(self) >= REMEMBERED:
+            self.older = dict(self)
             self.clear()
-        if len(self.words) >= REMEMBERED:
-            self.words.clear()
-        found = []
-        for word in self.pattern.findall(chunk):
-            if (packed := self.words.get(word)) is None:
-                ids = [self.ids[p] for p in self.merge(word) if p in self.ids]
-                packed = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-            found.append(packed)
-        self[chunk] = out = b"".join(found)
-        return out
+        self[chunk] = packed
+        return packed
 
     def _plain(self, text: str) -> bytes:
         # Lower-casing letter by letter never gives the sigma that only ends words.

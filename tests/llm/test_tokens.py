@@ -46,3 +46,16 @@ def test_long_texts_are_encoded_in_small_parts():
         parts = [p["doc_id"].to_pylist() for p in tokens._encoded(iter([batch]), tokens.encoder_of(f.read()), True)]
     assert sum(parts, []) == list(range(len(texts)))
     assert all(len(p) == 1 or sum(len(texts[i] or "") for i in p) <= PART_BYTES for p in parts)
+
+
+def test_frequent_words_stay_while_rare_ones_are_forgotten(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED", 50)
+    with open(vocabulary_file(), encoding="utf-8") as f:
+        encoder = tokens.Encoder(f.read())
+    merged, merge = [], encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda word: merged.append(word) or merge(word))
+    letters = "abcdefghijklmnopqrst"
+    for rare in (a + b + c for a in letters for b in letters for c in "xyz"):
+        encoder.encode(f"often, {rare}")
+        assert len(encoder) + len(encoder.older) <= 100
+    assert merged.count("often") == 1 and len(merged) == 1202
