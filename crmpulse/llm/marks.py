@@ -26,9 +26,16 @@ def mark_table(keys: DataFrame) -> np.ndarray:
     return marks.view(np.uint8)
 
 
+def marks_of(slots: np.ndarray, bits: int) -> np.ndarray:
+    """The same for given bits out of two to the power of ``bits``."""
+    marks = np.zeros(1 << bits, bool)
+    marks[slots] = True
+    return np.packbits(marks, bitorder="little")
+
+
 def marked(keys: np.ndarray, marks: np.ndarray) -> np.ndarray:
-    """Whether the bits of unsigned keys are set."""
-    slot = keys >> np.uint64(64 - MARK_BITS)
+    """Whether the bits of unsigned keys are set in a table, whose size is a power of two."""
+    slot = keys >> np.uint64(65 - (8 * len(marks)).bit_length())
     return (marks[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 

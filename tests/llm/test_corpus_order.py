@@ -99,3 +99,22 @@ def test_surroundings_with_equal_hashes_are_told_apart():
     leader, which = corpus_order._classes(flat, np.zeros(4, np.uint64), np.zeros(4, np.int32), size, place)
     text = lambda i: flat[place[i]:place[i] + 3].tobytes()
     assert which[0] == which[2] != which[1] and [text(leader[k]) for k in which] == [b"one", b"two", b"one", b"two"]
+
+
+def settled(docs):
+    """What is sent about documents that are parsed one by one, and which surroundings are then compared as text."""
+    marks, rows = np.full(1 << 23, 255, np.uint8), []
+    for doc in docs:
+        batch = pa.RecordBatch.from_pydict(dict(zip(("doc_id", "text"), ([doc[0]], [doc[1]]))))
+        rows += [pa.RecordBatch.from_pydict(r) for r in corpus_order._parse(iter([batch]), 50, marks, np.zeros_like(marks), 1)]
+    found = list(corpus_order._settle(iter(rows)))
+    return sum(b.column("packed").nbytes for b in rows), [np.concatenate([f[n] for f in found]) for n in ("doc_id", "at")]
+
+
+def test_copies_are_settled_without_sending_their_text():
+    text, other = ("".join(random.Random(i).choices("abcdefgh ", k=20_000)) for i in range(2))
+    sent, (doc, at) = settled([(3, text), (7, text), (5, other)])
+    assert sent < len(text) * 3
+    assert set(doc.tolist()) == {7} and (at == -1).all()
+    _, (doc, at) = settled([(3, text), (7, other[:300] + text[500:9000] + other[300:])])
+    assert (doc[at == -1] == 7).all() and (at == -1).sum() > 400 and 0 < (at >= 0).sum() < 10
